@@ -1,3 +1,166 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly."""
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement reads the archive tables registered as views under their own
+names and recomputes a job's output from first principles (lists, lambdas and
+window functions, no shared code), so the tests can compare the two.  The
+offline service rules are restated here in SQL.
+"""
+
+_SEGMENTS = """
+chunk AS (SELECT DISTINCT session_id, source, ts, seq, audio_data FROM audio_chunks),
+seg AS (
+  SELECT session_id, epoch_us(ts) // 4000000 AS w,
+         list(audio_data ORDER BY ts, seq) AS parts,
+         list(source ORDER BY ts, seq) AS sources,
+         count(*) AS n
+  FROM chunk GROUP BY session_id, w)
+"""
+
+ASSEMBLED_SEGMENTS_SQL = "WITH " + _SEGMENTS + """
+SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
+       sources[1] AS source, n::INTEGER AS n_chunks, flatten(parts) AS audio_data
+FROM seg"""
+
+REPEAT_TAIL_SEGMENTS_SQL = "WITH " + _SEGMENTS + """
+SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
+       sources[1] AS source, n::INTEGER AS n_chunks,
+       flatten(list_transform(parts, lambda x, i: CASE WHEN i = 1 THEN x ELSE list_concat(x, x) END))
+         AS audio_data
+FROM seg"""
+
+SCALED_CHUNKS_SQL = """
+SELECT DISTINCT session_id, seq, source, ts,
+       list_transform(audio_data, lambda x: (x::DOUBLE / 32768.0)::FLOAT) AS audio_data
+FROM audio_chunks"""
+
+# Speech rule: k = sum(sample[i] * (i + 1)) mod 17, non-negative; the text is 'w' and two digits.
+_SPEECH_WORD = ("'w' || lpad(((coalesce(list_sum(list_transform({a}, lambda x, i: x::BIGINT * i)), 0)"
+                " % 17 + 17) % 17)::VARCHAR, 2, '0')")
+
+SPEECH_TEXTS_SQL = "WITH " + _SEGMENTS + """
+SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
+       sources[1] AS source, """ + _SPEECH_WORD.format(a="flatten(parts)") + """ AS text
+FROM seg"""
+
+# Stitching rule: drop null and empty pieces; join with one space unless the left piece
+# ends with, or the right one starts with, a space.
+_STITCH = """
+grp AS (
+  SELECT session_id, epoch_us(window_start) // 20000000 AS w,
+         list(text ORDER BY window_start) AS texts,
+         list(source ORDER BY window_start) AS sources, count(*) AS n
+  FROM {frags} GROUP BY session_id, w),
+kept AS (SELECT *, list_filter(texts, lambda x: x IS NOT NULL AND x <> '') AS k FROM grp),
+transcript AS (
+  SELECT session_id, to_timestamp(w * 20) AS window_start, to_timestamp(w * 20 + 20) AS window_end,
+         sources[1] AS source, n::INTEGER AS n_fragments,
+         coalesce(array_to_string(list_transform(k, lambda x, i:
+             CASE WHEN i > 1 AND NOT (ends_with(k[i - 1], ' ') OR starts_with(x, ' '))
+                  THEN ' ' || x ELSE x END), ''), '') AS text
+  FROM kept)
+"""
+
+_ARCHIVE_TRANSCRIPTS = ("WITH frag AS (SELECT DISTINCT session_id, window_start, source, text "
+                        "FROM transcript_fragments), " + _STITCH.format(frags="frag"))
+
+STITCHED_TRANSCRIPTS_SQL = _ARCHIVE_TRANSCRIPTS + "SELECT * FROM transcript"
+
+# Classifier rule: w03, w07 or w11 (case-sensitive).  Fact-check rule: w03 or w07, w03 first.
+_FLAGGED = "(contains(text, 'w03') OR contains(text, 'w07') OR contains(text, 'w11'))"
+_CONFIRMED = "(contains(text, 'w03') OR contains(text, 'w07'))"
+_FACT_SOURCE = ("CASE WHEN contains(text, 'w03') THEN 'https://facts.example/w03' "
+                "WHEN contains(text, 'w07') THEN 'https://facts.example/w07' END")
+
+CLASSIFIED_TRANSCRIPTS_SQL = _ARCHIVE_TRANSCRIPTS + f"""
+SELECT session_id, window_start, window_end, source, text, {_FLAGGED} AS is_fake_news FROM transcript"""
+
+FACT_CHECKED_TRANSCRIPTS_SQL = _ARCHIVE_TRANSCRIPTS + f"""
+SELECT session_id, window_start, window_end, source, text, {_CONFIRMED} AS is_fake_news,
+       {_FACT_SOURCE} AS fact_source
+FROM transcript WHERE {_FLAGGED}"""
+
+_SCREENED = f"""
+SELECT session_id, window_start, window_end, source, text, true AS is_fake_news,
+       {_FACT_SOURCE} AS fact_source
+FROM transcript WHERE {_FLAGGED} AND {_CONFIRMED}"""
+
+CONFIRMED_ARCHIVE_CLAIMS_SQL = _ARCHIVE_TRANSCRIPTS + _SCREENED
+
+_SPOKEN = """
+spoken AS (
+  SELECT session_id, to_timestamp(w * 4) AS window_start, sources[1] AS source,
+         """ + _SPEECH_WORD.format(a="{audio}") + """ AS text
+  FROM seg),
+"""
+
+CONFIRMED_CLAIMS_SQL = ("WITH " + _SEGMENTS + "," + _SPOKEN.format(audio="flatten(parts)")
+                        + _STITCH.format(frags="spoken") + _SCREENED)
+
+CONFIRMED_CLAIMS_REPEAT_TAIL_SQL = (
+    "WITH " + _SEGMENTS + ","
+    + _SPOKEN.format(audio="flatten(list_transform(parts, lambda x, i: "
+                           "CASE WHEN i = 1 THEN x ELSE list_concat(x, x) END))")
+    + _STITCH.format(frags="spoken") + _SCREENED)
+
+FLAGGED_DELIVERIES_SQL = "SELECT * FROM screen_results WHERE flagged"
+
+CONFIRMED_DELIVERIES_SQL = "SELECT * FROM screen_results WHERE confirmed IS TRUE"
+
+SPEECH_REPLY_TEXTS_SQL = """
+SELECT call_id, session_id, window_start, coalesce(body, '') AS text
+FROM service_replies WHERE stage = 'speech' AND status = 200"""
+
+CLASSIFIER_REPLY_FLAGS_SQL = """
+SELECT call_id, session_id, window_start, coalesce(contains(body, 'true'), false) AS is_fake_news
+FROM service_replies WHERE stage = 'classify' AND status = 200"""
+
+FAILED_CALLS_SQL = """
+SELECT call_id, stage, session_id, window_start, status, error
+FROM service_replies WHERE status IS NULL OR status <> 200"""
+
+DISTINCT_FEED_POSITIONS_SQL = "SELECT DISTINCT * FROM feed_records"
+
+PREDICTION_LOG_LINES_SQL = """
+SELECT session_id, window_start, batch_id,
+       coalesce(source, 'null') || ':' || CASE WHEN flagged THEN 'true' ELSE 'false' END || ':' || text
+         AS line
+FROM screen_results"""
+
+CONFIRMED_LOG_LINES_SQL = """
+SELECT session_id, window_start, batch_id, coalesce(source, 'null') || ':true:' || text AS line
+FROM screen_results WHERE confirmed IS TRUE"""
+
+JDBC_RESULT_ROWS_SQL = """
+SELECT source, session_id AS sessionid, text AS audiodata, true AS isfakenews
+FROM screen_results WHERE confirmed IS TRUE"""
+
+LATEST_CONFIRMED_RESULTS_SQL = """
+SELECT session_id, window_start, source, text, fact_source, batch_id
+FROM (SELECT DISTINCT * FROM screen_results WHERE confirmed IS TRUE)
+QUALIFY row_number() OVER (PARTITION BY session_id, window_start ORDER BY batch_id DESC) = 1"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
+    "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
+    "normalize_pcm": SCALED_CHUNKS_SQL,
+    "transcribe_segments": SPEECH_TEXTS_SQL,
+    "stitch_transcripts": STITCHED_TRANSCRIPTS_SQL,
+    "classify_transcripts": CLASSIFIED_TRANSCRIPTS_SQL,
+    "fact_check_claims": FACT_CHECKED_TRANSCRIPTS_SQL,
+    "screen_transcript_archive": CONFIRMED_ARCHIVE_CLAIMS_SQL,
+    "screen_claims": CONFIRMED_CLAIMS_SQL,
+    "screen_claims_repeat_tail": CONFIRMED_CLAIMS_REPEAT_TAIL_SQL,
+    "screen_claims_live_services": CONFIRMED_CLAIMS_SQL,
+    "filter_flagged": FLAGGED_DELIVERIES_SQL,
+    "filter_confirmed": CONFIRMED_DELIVERIES_SQL,
+    "decode_speech_replies": SPEECH_REPLY_TEXTS_SQL,
+    "decode_classifier_replies": CLASSIFIER_REPLY_FLAGS_SQL,
+    "route_failed_calls": FAILED_CALLS_SQL,
+    "dedupe_feed_replays": DISTINCT_FEED_POSITIONS_SQL,
+    "sink_prediction_log": PREDICTION_LOG_LINES_SQL,
+    "sink_confirmed_log": CONFIRMED_LOG_LINES_SQL,
+    "sink_jdbc_confirmed": JDBC_RESULT_ROWS_SQL,
+    "upsert_confirmed_results": LATEST_CONFIRMED_RESULTS_SQL,
+    "stream_assemble_audio": ASSEMBLED_SEGMENTS_SQL,
+    "stream_stitch_transcripts": STITCHED_TRANSCRIPTS_SQL,
+}
