@@ -16,7 +16,12 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+_TESTS = os.path.dirname(os.path.abspath(__file__))
+_REPO = os.path.dirname(_TESTS)
+sys.path.insert(0, _REPO)
+# Python workers import the package and the test helpers pickled into UDFs.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO, _TESTS] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
 
 def data_dir(scale: str) -> str:
