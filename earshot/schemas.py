@@ -94,6 +94,7 @@ REPLY = T.StructType([
 
 # Wire message of the chunk feed, parsed with typed checks afterwards.
 FEED_MESSAGE_DDL = "source STRING, session_id VARIANT, audio_data VARIANT, _corrupt_record STRING"
+FEED_TYPED_DDL = "source STRING, session_id VARIANT, audio_data ARRAY<SMALLINT>, _corrupt_record STRING"
 FACT_CHECK_REPLY_DDL = "is_fake_news VARIANT, fact_source VARIANT, _corrupt_record STRING"
 
 # Output frames.

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.schemas import FEED_MESSAGE_DDL
+from earshot.schemas import FEED_MESSAGE_DDL, FEED_TYPED_DDL
 
 # Reasons a message is rejected, in the order the checks apply.
 REJECT_REASONS = ("malformed", "missing_session", "missing_audio", "bad_sample")
@@ -57,37 +57,61 @@ def raw_messages(records: DataFrame, topics: Sequence[str] | None = None) -> Dat
     )
 
 
-def check_message(value: Column) -> Column:
-    """struct<reason, session_id, source, audio_data> of one message; reason is null when valid.
+_PARSE_OPTIONS = {"allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-    Valid: a JSON object (field names may be unquoted) with ``session_id`` a
-    string and ``audio_data`` an array of JSON integers in -32768..32767
-    (possibly empty).  ``source`` keeps a string as is, a number as its
-    decimal text, and is null when absent.  Unknown fields are ignored and a
-    repeated field keeps its last value.
-    """
-    j = F.from_json(value, FEED_MESSAGE_DDL, {
-        "allowUnquotedFieldNames": "true",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-    })
+
+def _reject_reason(value: Column) -> Column:
+    """The first failing check of a message, from a parse that keeps every JSON type (VARIANT)."""
+    j = F.from_json(value, FEED_MESSAGE_DDL, _PARSE_OPTIONS)
     sid_type = F.schema_of_variant(j["session_id"])
     audio_type = F.schema_of_variant(j["audio_data"])
     samples = F.try_variant_get(j["audio_data"], "$", "array<bigint>")
     out_of_range = F.exists(samples, lambda x: x.isNull() | (x < -32768) | (x > 32767))
-    reason = (
+    return (
         F.when(value.isNull() | j.isNull() | j["_corrupt_record"].isNotNull(), F.lit("malformed"))
          .when(sid_type.isNull() | (sid_type != "STRING"), F.lit("missing_session"))
          .when(audio_type.isNull() | (audio_type == "VOID"), F.lit("missing_audio"))
          .when(~audio_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>") | samples.isNull() | out_of_range,
                F.lit("bad_sample"))
+         .otherwise(F.lit("malformed"))
+    )
+
+
+def check_messages(messages: DataFrame, value_col: str = "value", out: str = "_m") -> DataFrame:
+    """Add ``out`` = struct<reason, session_id, source, audio_data>; reason is null when valid.
+
+    Valid: a JSON object (field names may be unquoted) with ``session_id`` a
+    string and ``audio_data`` an array of JSON integers in -32768..32767
+    (possibly empty).  ``source`` keeps a string as is, a number as its
+    decimal text, and is null when absent.  Unknown fields are ignored and a
+    repeated field keeps its last value.
+
+    The audio is parsed straight into ``ARRAY<SMALLINT>``: a string, a
+    fraction or an out-of-range number fails that parse.  Only the few
+    messages that fail it are parsed again with every type kept, to name the
+    first failing check.  The parse and the reason are separate projections,
+    so each is computed once per message.
+    """
+    value = F.col(value_col)
+    parsed = messages.withColumn("_j", F.from_json(value, FEED_TYPED_DDL, _PARSE_OPTIONS))
+    j = F.col("_j")
+    sid_type = F.schema_of_variant(j["session_id"])
+    reason = (
+        F.when(value.isNull() | j.isNull(), F.lit("malformed"))
+         .when(j["_corrupt_record"].isNotNull(), _reject_reason(value))
+         .when(sid_type.isNull() | (sid_type != "STRING"), F.lit("missing_session"))
+         .when(j["audio_data"].isNull(), F.lit("missing_audio"))
+         .when(F.exists(j["audio_data"], lambda x: x.isNull()), F.lit("bad_sample"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
+    reasoned = parsed.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    checked = F.struct(
+        F.col("_reason").alias("reason"),
         F.when(valid, F.variant_get(j["session_id"], "$", "string")).alias("session_id"),
         F.when(valid, j["source"]).alias("source"),
-        F.when(valid, F.transform(samples, lambda x: x.cast("smallint"))).alias("audio_data"),
+        F.when(valid, j["audio_data"]).alias("audio_data"),
     )
+    return reasoned.withColumn(out, checked).drop("_j", "_reason")
 
 
 def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFrame:
@@ -97,7 +121,7 @@ def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFra
     ``quarantine_feed_rejects``); ``"fail"`` fails the job on the first one.
     Columns: topic, partition, seq, ts, session_id, source, audio_data.
     """
-    checked = messages.withColumn("_m", check_message(F.col("value")))
+    checked = check_messages(messages)
     if on_error == "fail":
         checked = checked.withColumn("_m", F.when(F.col("_m.reason").isNotNull(), F.raise_error(
             F.concat(F.lit("invalid feed message: "), F.col("_m.reason")))).otherwise(F.col("_m")))
@@ -113,9 +137,9 @@ def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFra
 
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, repeats kept: topic, partition, offset, value, reason."""
-    checked = messages.withColumn("reason", check_message(F.col("value"))["reason"])
-    return checked.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", F.col("seq").alias("offset"), "value", "reason")
+    checked = check_messages(messages)
+    return checked.filter(F.col("_m.reason").isNotNull()).select(
+        "topic", "partition", F.col("seq").alias("offset"), "value", F.col("_m.reason").alias("reason"))
 
 
 def quarantine_feed_rejects(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from earshot.operators.inference import decode_fact_check, flag_from_reply
 from earshot.operators.stitch import stitch_transcripts
 from earshot.schemas import AUDIO_CHUNKS
 from earshot.sinks.wav import segments_to_wav
-from earshot.sources.feed import check_message
+from earshot.sources.feed import check_messages
 from earshot.sources.wav import parse_wav, source_wav_chunks, validate_recordings
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -51,7 +51,7 @@ FEED_CASES = [
 
 def test_feed_validation(spark):
     df = spark.createDataFrame([(v,) for v, _ in FEED_CASES], "value string")
-    got = df.select(check_message(F.col("value")).alias("m")).collect()
+    got = check_messages(df, out="m").select("m").collect()
     assert [r.m.reason for r in got] == [r for _, r in FEED_CASES]
     valid = [r.m for r in got if r.m.reason is None]
     assert [v.source for v in valid] == ["a", "0", "7", None, "b"]
