@@ -102,6 +102,15 @@ CONFIRMED_CLAIMS_REPEAT_TAIL_SQL = (
                            "CASE WHEN i = 1 THEN x ELSE list_concat(x, x) END))")
     + _STITCH.format(frags="spoken") + _SCREENED)
 
+# Compact JSON in the field order source, audio_data, session_id; a null source is left out.
+PUBLISHED_FEED_MESSAGES_SQL = """
+SELECT encode(session_id) AS key,
+       '{' || CASE WHEN source IS NULL THEN '' ELSE '"source":' || to_json(source) || ',' END
+           || '"audio_data":[' || array_to_string(audio_data, ',') || '],"session_id":'
+           || to_json(session_id) || '}' AS value,
+       ts, seq
+FROM (SELECT DISTINCT session_id, source, ts, seq, audio_data FROM audio_chunks)"""
+
 FLAGGED_DELIVERIES_SQL = "SELECT * FROM screen_results WHERE flagged"
 
 CONFIRMED_DELIVERIES_SQL = "SELECT * FROM screen_results WHERE confirmed IS TRUE"
@@ -114,6 +123,22 @@ CLASSIFIER_REPLY_FLAGS_SQL = """
 SELECT call_id, session_id, window_start, coalesce(contains(body, 'true'), false) AS is_fake_news
 FROM service_replies WHERE stage = 'classify' AND status = 200"""
 
+# A reply is readable when it is a JSON object; the flag is boolean true or the string 'true'
+# in any case; the source is kept only when it is a string.
+FACT_CHECK_REPLY_VERDICTS_SQL = """
+SELECT call_id, session_id, window_start,
+  CASE WHEN ok THEN CASE json_type(oj, '$.is_fake_news')
+                      WHEN 'BOOLEAN' THEN json_extract(oj, '$.is_fake_news')::BOOLEAN
+                      WHEN 'VARCHAR' THEN lower(json_extract_string(oj, '$.is_fake_news')) = 'true'
+                      ELSE false END END AS is_fake_news,
+  CASE WHEN ok AND json_type(oj, '$.fact_source') = 'VARCHAR'
+       THEN json_extract_string(oj, '$.fact_source') END AS fact_source,
+  NOT ok AS decode_error
+FROM (SELECT *, coalesce(json_type(vj) = 'OBJECT', false) AS ok,
+             CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS oj
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vj
+            FROM service_replies WHERE stage = 'fact_check' AND status = 200))"""
+
 FAILED_CALLS_SQL = """
 SELECT call_id, stage, session_id, window_start, status, error
 FROM service_replies WHERE status IS NULL OR status <> 200"""
@@ -155,8 +180,10 @@ REFERENCE_SQL: dict[str, str] = {
     "filter_confirmed": CONFIRMED_DELIVERIES_SQL,
     "decode_speech_replies": SPEECH_REPLY_TEXTS_SQL,
     "decode_classifier_replies": CLASSIFIER_REPLY_FLAGS_SQL,
+    "decode_fact_check_replies": FACT_CHECK_REPLY_VERDICTS_SQL,
     "route_failed_calls": FAILED_CALLS_SQL,
     "dedupe_feed_replays": DISTINCT_FEED_POSITIONS_SQL,
+    "sink_chunk_feed": PUBLISHED_FEED_MESSAGES_SQL,
     "sink_prediction_log": PREDICTION_LOG_LINES_SQL,
     "sink_confirmed_log": CONFIRMED_LOG_LINES_SQL,
     "sink_jdbc_confirmed": JDBC_RESULT_ROWS_SQL,
