@@ -42,7 +42,7 @@ def assemble_audio(chunks: DataFrame, size: str = AUDIO_WINDOW, *, repeat_tail:
     Rows that are equal in every field count once.  ``source`` is the first
     chunk's, even when null; ``n_chunks`` counts distinct chunks, empty ones
     included.  With ``repeat_tail`` every chunk after the first appears twice
-    (c1 c2 c2 c3 c3 ...), which is what the original job's reducer produced.
+    (c1 c2 c2 c3 c3 ...), as a reducer that appends each new chunk twice builds it.
 
     Columns: ``keys``, window_start, window_end, source, n_chunks, audio_data.
     """

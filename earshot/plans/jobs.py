@@ -66,7 +66,7 @@ def assemble_audio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_audio_repeat_tail(spark: SparkSession, folder: str) -> DataFrame:
-    """4-second segments with every chunk after the first repeated, as the original job built them."""
+    """4-second segments with every chunk after the first repeated: c1 c2 c2 c3 c3 ..."""
     return _assemble(_chunks(spark, folder), repeat_tail=True)
 
 

@@ -101,7 +101,7 @@ FACT_CHECK_REPLY_DDL = "is_fake_news VARIANT, fact_source VARIANT, _corrupt_reco
 SCREENED_COLUMNS = ["session_id", "window_start", "window_end", "source", "text",
                     "is_fake_news", "fact_source"]
 
-# The relational results table keeps the four columns of the original job.
+# The relational results table has four columns.
 JDBC_RESULTS = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("sessionid", T.StringType()),

@@ -20,7 +20,7 @@ from tests.conftest import canon_rows, data_dir
 
 
 def left_fold(pieces):
-    """The original reducer's rule, applied one fragment at a time."""
+    """The spacing rule as a plain left fold, one fragment at a time."""
     acc = None
     for p in pieces:
         if not p:
