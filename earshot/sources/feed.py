@@ -114,6 +114,16 @@ def check_messages(messages: DataFrame, value_col: str = "value", out: str = "_m
     return reasoned.withColumn(out, checked).drop("_j", "_reason")
 
 
+def _rows_where(df: DataFrame, keep: Column) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds.
+
+    Written as a generator rather than a filter: the optimizer pushes a filter
+    below the projections that parse the message, which would parse every
+    message a second time.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*df.columns)))))
+
+
 def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFrame:
     """Typed chunks from raw messages (one per valid record, repeats kept).
 
@@ -127,7 +137,7 @@ def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFra
             F.concat(F.lit("invalid feed message: "), F.col("_m.reason")))).otherwise(F.col("_m")))
     elif on_error != "route":
         raise ValueError("on_error must be 'route' or 'fail'")
-    return checked.filter(F.col("_m.reason").isNull()).select(
+    return _rows_where(checked, F.col("_m.reason").isNull()).select(
         "topic", "partition", "seq", "ts",
         F.col("_m.session_id").alias("session_id"),
         F.col("_m.source").alias("source"),
@@ -138,7 +148,7 @@ def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFra
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, repeats kept: topic, partition, offset, value, reason."""
     checked = check_messages(messages)
-    return checked.filter(F.col("_m.reason").isNotNull()).select(
+    return _rows_where(checked, F.col("_m.reason").isNotNull()).select(
         "topic", "partition", F.col("seq").alias("offset"), "value", F.col("_m.reason").alias("reason"))
 
 
