@@ -6,8 +6,17 @@ window functions, no shared code), so the tests can compare the two.  The
 offline service rules are restated here in SQL.
 """
 
+# Little-endian signed 16-bit samples of a blob, read two hex digits at a time; an odd last byte is dropped.
+_PCM_SAMPLES = """list_transform(range(octet_length(pcm) // 2), lambda i:
+    (((('0x' || substr(hex(pcm), 4 * i + 3, 2) || substr(hex(pcm), 4 * i + 1, 2))::INTEGER) + 32768)
+      % 65536 - 32768)::SMALLINT)"""
+
+_ARCHIVE_CHUNKS = "chunk AS (SELECT DISTINCT session_id, source, ts, seq, audio_data FROM audio_chunks),"
+
+_BLOB_CHUNKS = ("chunk AS (SELECT session_id, NULL::VARCHAR AS source, captured_at AS ts, blob_id AS seq, "
+                + _PCM_SAMPLES + " AS audio_data FROM pcm_blobs WHERE pcm IS NOT NULL),")
+
 _SEGMENTS = """
-chunk AS (SELECT DISTINCT session_id, source, ts, seq, audio_data FROM audio_chunks),
 seg AS (
   SELECT session_id, epoch_us(ts) // 4000000 AS w,
          list(audio_data ORDER BY ts, seq) AS parts,
@@ -16,12 +25,12 @@ seg AS (
   FROM chunk GROUP BY session_id, w)
 """
 
-ASSEMBLED_SEGMENTS_SQL = "WITH " + _SEGMENTS + """
+ASSEMBLED_SEGMENTS_SQL = "WITH " + _ARCHIVE_CHUNKS + _SEGMENTS + """
 SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
        sources[1] AS source, n::INTEGER AS n_chunks, flatten(parts) AS audio_data
 FROM seg"""
 
-REPEAT_TAIL_SEGMENTS_SQL = "WITH " + _SEGMENTS + """
+REPEAT_TAIL_SEGMENTS_SQL = "WITH " + _ARCHIVE_CHUNKS + _SEGMENTS + """
 SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
        sources[1] AS source, n::INTEGER AS n_chunks,
        flatten(list_transform(parts, lambda x, i: CASE WHEN i = 1 THEN x ELSE list_concat(x, x) END))
@@ -37,7 +46,7 @@ FROM audio_chunks"""
 _SPEECH_WORD = ("'w' || lpad(((coalesce(list_sum(list_transform({a}, lambda x, i: x::BIGINT * i)), 0)"
                 " % 17 + 17) % 17)::VARCHAR, 2, '0')")
 
-SPEECH_TEXTS_SQL = "WITH " + _SEGMENTS + """
+SPEECH_TEXTS_SQL = "WITH " + _ARCHIVE_CHUNKS + _SEGMENTS + """
 SELECT session_id, to_timestamp(w * 4) AS window_start, to_timestamp(w * 4 + 4) AS window_end,
        sources[1] AS source, """ + _SPEECH_WORD.format(a="flatten(parts)") + """ AS text
 FROM seg"""
@@ -93,11 +102,20 @@ spoken AS (
   FROM seg),
 """
 
-CONFIRMED_CLAIMS_SQL = ("WITH " + _SEGMENTS + "," + _SPOKEN.format(audio="flatten(parts)")
+CONFIRMED_CLAIMS_SQL = ("WITH " + _ARCHIVE_CHUNKS + _SEGMENTS + "," + _SPOKEN.format(audio="flatten(parts)")
                         + _STITCH.format(frags="spoken") + _SCREENED)
 
+CONFIRMED_BLOB_CLAIMS_SQL = ("WITH " + _BLOB_CHUNKS + _SEGMENTS + "," + _SPOKEN.format(audio="flatten(parts)")
+                             + _STITCH.format(frags="spoken") + _SCREENED)
+
+DECODED_PCM_BLOBS_SQL = ("SELECT blob_id, session_id, captured_at, CASE WHEN pcm IS NOT NULL THEN "
+                         + _PCM_SAMPLES + " END AS audio_data FROM pcm_blobs")
+
+CLASSIFIER_REQUESTS_SQL = _ARCHIVE_TRANSCRIPTS + """
+SELECT session_id, window_start, '{"fake_news":' || to_json(text) || '}' AS request FROM transcript"""
+
 CONFIRMED_CLAIMS_REPEAT_TAIL_SQL = (
-    "WITH " + _SEGMENTS + ","
+    "WITH " + _ARCHIVE_CHUNKS + _SEGMENTS + ","
     + _SPOKEN.format(audio="flatten(list_transform(parts, lambda x, i: "
                            "CASE WHEN i = 1 THEN x ELSE list_concat(x, x) END))")
     + _STITCH.format(frags="spoken") + _SCREENED)
@@ -176,6 +194,9 @@ REFERENCE_SQL: dict[str, str] = {
     "screen_claims": CONFIRMED_CLAIMS_SQL,
     "screen_claims_repeat_tail": CONFIRMED_CLAIMS_REPEAT_TAIL_SQL,
     "screen_claims_live_services": CONFIRMED_CLAIMS_SQL,
+    "screen_pcm_blobs": CONFIRMED_BLOB_CLAIMS_SQL,
+    "decode_pcm_table": DECODED_PCM_BLOBS_SQL,
+    "build_classifier_requests": CLASSIFIER_REQUESTS_SQL,
     "filter_flagged": FLAGGED_DELIVERIES_SQL,
     "filter_confirmed": CONFIRMED_DELIVERIES_SQL,
     "decode_speech_replies": SPEECH_REPLY_TEXTS_SQL,
