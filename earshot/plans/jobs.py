@@ -26,7 +26,7 @@ from earshot.operators.backends import (
     OfflineTransport,
     spectral_speech_model,
 )
-from earshot.operators.claim_model import apply_claim_model, fit_claim_model
+from earshot.operators.claim_model import apply_claim_model, fit_claim_model, label_sample
 from earshot.operators.enrich import enrich_concurrent as _enrich
 from earshot.operators.stitch import stitch_transcripts as _stitch
 from earshot.plans.screen import Services, screen_claims as _screen, screen_transcripts
@@ -122,10 +122,17 @@ def classify_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder)
 
 
-def classify_transcripts_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Transcripts classified by a model fitted on the classifier's delivered decisions."""
-    model = fit_claim_model(read_table(spark, folder, "screen_results"))
-    return apply_claim_model(model, _transcripts(spark, folder).drop("n_fragments"))
+def classify_transcripts_model(spark: SparkSession, folder: str, fraction: float = 0.3) -> DataFrame:
+    """Transcripts classified by a model held on the executors.
+
+    A deterministic sample of about ``fraction`` of the transcripts is
+    labelled by the classifier backend; the model fitted on it scores them all.
+    """
+    transcripts = _transcripts(spark, folder).drop("n_fragments")
+    sample = transcripts.filter(label_sample(transcripts, fraction))
+    labelled = inf.classify_transcripts(sample, KeywordClassifier())
+    model = fit_claim_model(labelled, label_col="is_fake_news")
+    return apply_claim_model(model, transcripts)
 
 
 def fact_check_claims(spark: SparkSession, folder: str) -> DataFrame:
