@@ -30,7 +30,7 @@ def claim_pipeline(features: int = FEATURES, reg: float = 0.01) -> Pipeline:
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features, binary=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                             probabilityCol="_probability", rawPredictionCol="_raw",
-                            regParam=reg, elasticNetParam=1.0, maxIter=100)
+                            regParam=reg, elasticNetParam=1.0, maxIter=30)
     return Pipeline(stages=[tokens, tf, lr])
 
 

@@ -130,8 +130,10 @@ def classify_transcripts_model(spark: SparkSession, folder: str, fraction: float
     """
     transcripts = _transcripts(spark, folder).drop("n_fragments")
     sample = transcripts.filter(label_sample(transcripts, fraction))
-    labelled = inf.classify_transcripts(sample, KeywordClassifier())
+    # Persisted so the fit's passes over the sample never repeat a classifier call.
+    labelled = inf.classify_transcripts(sample, KeywordClassifier()).persist()
     model = fit_claim_model(labelled, label_col="is_fake_news")
+    labelled.unpersist()
     return apply_claim_model(model, transcripts)
 
 
