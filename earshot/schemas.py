@@ -97,9 +97,28 @@ FEED_MESSAGE_DDL = "source STRING, session_id VARIANT, audio_data VARIANT, _corr
 FEED_TYPED_DDL = "source STRING, session_id VARIANT, audio_data ARRAY<SMALLINT>, _corrupt_record STRING"
 FACT_CHECK_REPLY_DDL = "is_fake_news VARIANT, fact_source VARIANT, _corrupt_record STRING"
 
+# Typed chunks parsed from the feed, with their log position.
+FEED_CHUNKS = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("audio_data", T.ArrayType(T.ShortType())),
+])
+
 # Output frames.
-SCREENED_COLUMNS = ["session_id", "window_start", "window_end", "source", "text",
-                    "is_fake_news", "fact_source"]
+SCREENED = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("is_fake_news", T.BooleanType()),
+    T.StructField("fact_source", T.StringType()),
+])
+SCREENED_COLUMNS = SCREENED.fieldNames()
 
 # The relational results table has four columns.
 JDBC_RESULTS = T.StructType([

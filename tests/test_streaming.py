@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from earshot.config import work_path
+from earshot.schemas import FEED_CHUNKS
 from earshot.plans import jobs
 from earshot.plans.screen import Services, transcripts_from_chunks
-from earshot.schemas import FEED_RECORDS
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming import jobs as sjobs
 from earshot.streaming.control import request_flush
@@ -58,7 +58,7 @@ def test_resume_on_checkpoint_matches_backfill(spark):
     sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck", control_dir=f"{base}/control")
     after_first = sjobs.read_screened(spark, f"{base}/out").count()
     land(second, landing, "01")
-    request_flush(spark, f"{base}/control", sjobs._feed_chunk_schema(), "ts")
+    request_flush(spark, f"{base}/control", FEED_CHUNKS, "ts")
     sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck", control_dir=f"{base}/control")
     resumed = sjobs.read_screened(spark, f"{base}/out")
     backfill = jobs.screen_feed_backfill(spark, folder)
