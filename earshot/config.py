@@ -36,17 +36,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/earshot/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def load_properties(path: str) -> dict[str, str]:
-    """Read a Java-style ``key=value`` properties file (``#`` and ``!`` comments)."""
+def load_properties(path: str, spark: SparkSession | None = None) -> dict[str, str]:
+    """Read a Java-style ``key=value`` properties file (``#`` and ``!`` comments).
+
+    With ``spark`` the file is read through Spark, so it may live on any file
+    system the cluster reaches; it is a few lines, read once on the driver.
+    """
+    if spark is not None:
+        lines = [r.value for r in spark.read.text(path).collect()]
+    else:
+        with open(path, encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
     props: dict[str, str] = {}
-    with open(path, encoding="utf-8") as fh:
-        for raw in fh:
-            line = raw.strip()
-            if not line or line[0] in "#!":
-                continue
-            for sep in ("=", ":"):
-                if sep in line:
-                    key, value = line.split(sep, 1)
-                    props[key.strip()] = value.strip()
-                    break
+    for raw in lines:
+        line = raw.strip()
+        if not line or line[0] in "#!":
+            continue
+        for sep in ("=", ":"):
+            if sep in line:
+                key, value = line.split(sep, 1)
+                props[key.strip()] = value.strip()
+                break
     return props

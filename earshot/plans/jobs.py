@@ -217,7 +217,10 @@ def parse_chunk_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.quarantine_feed_rejects(_messages(spark, folder))
+    """Every invalid feed position with its reason, written to a quarantine table and read back."""
+    out = work_path(spark, "feed-quarantine")
+    feeds.quarantine_feed_rejects(_messages(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def dedupe_feed_replays(spark: SparkSession, folder: str) -> DataFrame:

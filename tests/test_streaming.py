@@ -101,3 +101,29 @@ def test_late_chunks_are_reported(spark):
         F.col("ts") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR")).count()
     assert late.count() == valid_old > 0
     assert late.filter(F.col("batch_id") != 1).count() == 0
+
+
+def test_standing_job_sinks_read_back(spark):
+    folder = data_dir("sf0.01")
+    base = work_path(spark, "sinks-test")
+    db = f"jdbc:derby:memory:{base.rsplit('/', 1)[-1]};create=true"
+    settings = sjobs.StreamSettings(feed_dir=folder, db_url=db,
+                                    db_properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    request_flush(spark, f"{base}/control", FEED_CHUNKS, "ts")
+    sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck", control_dir=f"{base}/control")
+    confirmed = sjobs.read_screened(spark, f"{base}/out")
+    n = confirmed.count()
+    assert n == jobs.screen_feed_backfill(spark, folder).count() > 0
+    predictions = spark.read.text(f"{base}/out/logs/predictions/batch=*")
+    feed_chunks = jobs.parse_chunk_feed(spark, folder)
+    transcripts = transcripts_from_chunks(feed_chunks, Services(), order=("ts", "seq", "topic", "partition"))
+    assert predictions.count() == transcripts.count()
+    assert predictions.filter(~F.col("value").rlike("^.*?:(true|false):")).count() == 0
+    confirmed_log = spark.read.text(f"{base}/out/logs/confirmed/batch=*")
+    assert confirmed_log.count() == n
+    table = spark.read.jdbc(db, "FactCheckedNews", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert table.count() == n and table.filter(~F.col("isfakenews")).count() == 0
+    alerts = spark.read.parquet(f"{base}/out/alerts/batch=*")
+    assert alerts.count() == n and alerts.filter("status = 200").count() == n
+    quarantine = spark.read.parquet(f"{base}/out/quarantine")
+    assert quarantine.count() == jobs.quarantine_feed_rejects(spark, folder).count()
