@@ -50,6 +50,28 @@ def urllib_transport(method: str, url: str, body: bytes | None, timeout: float)
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def session_transport(pool_size: int = 100) -> Callable[[str, str, bytes | None, float], tuple[int, str]]:
+    """A keep-alive HTTP client for one task: a ``requests`` session whose pool holds up to
+    ``pool_size`` connections, so concurrent calls reuse connections instead of opening one
+    per call.  Falls back to the standard library when ``requests`` is not installed."""
+    try:
+        import requests
+        from requests.adapters import HTTPAdapter
+    except ImportError:
+        return urllib_transport
+    session = requests.Session()
+    adapter = HTTPAdapter(pool_connections=4, pool_maxsize=pool_size, max_retries=0)
+    session.mount("http://", adapter)
+    session.mount("https://", adapter)
+
+    def send(method: str, url: str, body: bytes | None, timeout: float) -> tuple[int, str]:
+        headers = {"Content-Type": "application/json"} if body is not None else None
+        resp = session.request(method, url, data=body, headers=headers, timeout=timeout)
+        return resp.status_code, resp.text
+
+    return send
+
+
 class _Http:
     stage = "http"
     method = "POST"
@@ -57,15 +79,17 @@ class _Http:
 
     def __init__(self, base_url: str, *, timeout: float = DEFAULT_TIMEOUT,
                  transport: Callable[[str, str, bytes | None, float], tuple[int, str]] | None = None,
-                 calls=None):
+                 pool_size: int = 100, calls=None):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
-        self.transport = transport or urllib_transport
+        self.transport = transport
+        self.pool_size = pool_size
         self.calls = calls
 
     def connect(self):
         url = self.base_url + self.path
-        send, timeout, method, calls = self.transport, self.timeout, self.method, self.calls
+        send = self.transport or session_transport(self.pool_size)
+        timeout, method, calls = self.timeout, self.method, self.calls
 
         def call(request: str) -> tuple[int, str]:
             if calls is not None:

@@ -163,3 +163,4 @@ def test_http_clients_send_the_service_requests(spark, tmp_path):
                                HttpAlerts("http://feed", transport=transport), on_error="keep")
     assert alerts.first().reply.status == 200
     assert urlsplit(seen()[-1][1]).path == "/v1/api/fact-check-events/emit"
+
