@@ -164,3 +164,22 @@ def test_http_clients_send_the_service_requests(spark, tmp_path):
     assert alerts.first().reply.status == 200
     assert urlsplit(seen()[-1][1]).path == "/v1/api/fact-check-events/emit"
 
+
+
+class UnreadableFactChecker(KeywordFactChecker):
+    """Answers 200 with a body that is not JSON, as a broken service might."""
+
+    def connect(self):
+        def call(text):
+            return 200, "oops"
+        return call
+
+
+def test_unreadable_fact_check_reply_fails_or_is_marked(spark):
+    claims = spark.createDataFrame([("s", "w03", True), ("t", "w11", False)],
+                                   "session_id string, text string, is_fake_news boolean")
+    with pytest.raises(Exception, match="unreadable fact-check reply"):
+        fact_check_claims(claims, UnreadableFactChecker()).collect()
+    kept = fact_check_claims(claims, UnreadableFactChecker(), on_error="keep").collect()
+    assert len(kept) == 1
+    assert (kept[0].decode_error, kept[0].is_fake_news, kept[0].status) == (True, None, 200)

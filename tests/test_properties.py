@@ -91,3 +91,23 @@ def test_wav_chunks_match_the_wave_module(spark):
         assert [c.ts - base for c in parts] == [dt.timedelta(milliseconds=32 * c.seq) for c in parts]
         compared += 1
     assert compared >= 3
+
+
+def test_wav_export_then_chunking_round_trips(spark):
+    from earshot.sinks.wav import segments_to_wav
+
+    segs = jobs_assemble(spark)
+    wavs = segments_to_wav(segs).select(
+        F.concat_ws("/", F.col("session_id"), F.col("window_start").cast("string")).alias("path"),
+        F.col("window_start").alias("modificationTime"), F.length("wav").cast("bigint").alias("length"),
+        F.col("wav").alias("content"))
+    back = (source_wav_chunks(wavs).groupBy("session_id")
+            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("seq", "audio_data"))),
+                                       lambda c: c["audio_data"])).alias("samples")))
+    want = segs.select(F.concat_ws("/", F.col("session_id"), F.col("window_start").cast("string")).alias("session_id"),
+                       F.col("audio_data").alias("samples")).filter(F.size("samples") > 0)
+    assert canon_rows(back.collect()) == canon_rows(want.collect())
+
+
+def jobs_assemble(spark):
+    return assemble_audio(read_table(spark, data_dir("odd"), "audio_chunks"))
