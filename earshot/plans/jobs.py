@@ -84,14 +84,17 @@ def stitch_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ requests
 
 def build_speech_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The speech request body of every 4-second segment, as the speech service receives it."""
     return inf.build_speech_requests(_assemble(_chunks(spark, folder)))
 
 
 def build_classifier_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier request body of every 20-second transcript."""
     return inf.build_classifier_requests(_transcripts(spark, folder))
 
 
 def build_fact_check_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact-check query string of every flagged transcript; unflagged ones are never sent."""
     return inf.build_fact_check_queries(_predictions(spark, folder))
 
 
@@ -107,6 +110,7 @@ def enrich_concurrent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transcribe_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 4-second segment transcribed by the speech backend, one call per segment."""
     segments = _assemble(_chunks(spark, folder)).drop("n_chunks")
     return inf.transcribe_segments(segments, ChecksumSpeech())
 
@@ -119,6 +123,7 @@ def transcribe_segments_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stitched transcript labelled by the classifier backend, negatives included."""
     return _predictions(spark, folder)
 
 
@@ -138,30 +143,37 @@ def classify_transcripts_model(spark: SparkSession, folder: str, fraction: float
 
 
 def fact_check_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged transcripts with the fact-checker's verdict and source link, before filtering."""
     return inf.fact_check_claims(_predictions(spark, folder), KeywordFactChecker())
 
 
 def filter_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered predictions that the classifier flagged, replays kept."""
     return inf.filter_flagged(read_table(spark, folder, "screen_results"), "flagged")
 
 
 def filter_confirmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered verdicts that the fact-checker confirmed, replays kept."""
     return inf.filter_confirmed(read_table(spark, folder, "screen_results"), "confirmed")
 
 
 def decode_speech_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded speech replies with status 200 as fragments; the raw body is the text."""
     return inf.decode_speech_replies(read_table(spark, folder, "service_replies"))
 
 
 def decode_classifier_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded classifier replies with status 200 as flags: any body containing 'true'."""
     return inf.decode_classifier_replies(read_table(spark, folder, "service_replies"))
 
 
 def decode_fact_check_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded fact-check replies with status 200 as verdicts, unreadable bodies marked."""
     return inf.decode_fact_check_replies(read_table(spark, folder, "service_replies"))
 
 
 def route_failed_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded service calls that did not succeed, kept for the caller to retry or inspect."""
     return inf.route_failed_calls(read_table(spark, folder, "service_replies"))
 
 
@@ -178,14 +190,17 @@ def screen_claims_repeat_tail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_transcript_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed false claims in the archived speech fragments."""
     return screen_transcripts(_transcripts(spark, folder).drop("n_fragments"), Services())
 
 
 def screen_pcm_blobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed false claims in captured raw PCM blobs, one chunk per blob."""
     return _screen(blobs_to_chunks(read_table(spark, folder, "pcm_blobs")))
 
 
 def screen_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed false claims in a WAV archive, one session per valid file."""
     return _screen(_wav_chunks(read_table(spark, folder, "recordings")))
 
 
@@ -213,6 +228,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_chunk_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid feed messages as typed chunks; invalid ones are routed out."""
     return feeds.parse_chunk_feed(_messages(spark, folder))
 
 
@@ -224,6 +240,7 @@ def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_feed_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with redelivered copies of a position dropped."""
     return feeds.dedupe_feed_replays(read_table(spark, folder, "feed_records"))
 
 
@@ -239,6 +256,7 @@ def screen_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_chunk_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk archive published as a keyed JSON feed folder, read back."""
     out = work_path(spark, "chunk-feed")
     write_feed(chunk_messages(_chunks(spark, folder)), out)
     return spark.read.parquet(out)
@@ -258,21 +276,25 @@ def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_wav_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid recordings cut into 512-sample chunks, one session per file."""
     return _wav_chunks(read_table(spark, folder, "recordings")).select(
         "session_id", "seq", "source", "ts", "audio_data")
 
 
 def replay_recordings_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """A WAV archive published as a keyed JSON feed folder, read back."""
     out = work_path(spark, "recordings-feed")
     write_feed(chunk_messages(_wav_chunks(read_table(spark, folder, "recordings"))), out)
     return spark.read.parquet(out)
 
 
 def decode_pcm_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured PCM blobs decoded to signed 16-bit samples."""
     return _decode_pcm(read_table(spark, folder, "pcm_blobs"))
 
 
 def sink_wav_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """4-second segments exported as 16 kHz mono WAV files in a Parquet table, read back."""
     out = work_path(spark, "wav-segments")
     write_wav_table(segments_to_wav(_assemble(_chunks(spark, folder))), out)
     return spark.read.parquet(out)
@@ -281,6 +303,7 @@ def sink_wav_segments(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ delivered results
 
 def sink_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered prediction as a log line, written to a text log and returned."""
     lines = prediction_lines(read_table(spark, folder, "screen_results"))
     out = work_path(spark, "prediction-log")
     lines.write.mode("overwrite").parquet(out)
@@ -290,6 +313,7 @@ def sink_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_confirmed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered confirmed claim as a log line, written to a text log and returned."""
     lines = confirmed_lines(read_table(spark, folder, "screen_results"))
     out = work_path(spark, "confirmed-log")
     lines.write.mode("overwrite").parquet(out)
@@ -313,6 +337,7 @@ def sink_jdbc_confirmed(spark: SparkSession, folder: str, url: str | None = None
 
 
 def sink_alert_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per delivered confirmed claim, with its delivery status, read back."""
     out = work_path(spark, "alerts")
     sent = send_alerts(read_table(spark, folder, "screen_results"), FolderAlerts(f"{out}/endpoint"))
     sent.write.mode("overwrite").parquet(f"{out}/deliveries")
@@ -320,5 +345,6 @@ def sink_alert_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_confirmed_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed deliveries merged into a results table keyed by session and window, read back."""
     out = work_path(spark, "results-table")
     return merge_results(spark, out, confirmed_deliveries(read_table(spark, folder, "screen_results")))
