@@ -13,13 +13,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from earshot.plans import audits
 from earshot.plans import jobs as batch_jobs
 from earshot.streaming import jobs as stream_jobs
 
 
 def registry() -> dict:
     out = {}
-    for module in (batch_jobs, stream_jobs):
+    for module in (batch_jobs, audits, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

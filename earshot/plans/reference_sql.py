@@ -182,6 +182,44 @@ SELECT session_id, window_start, source, text, fact_source, batch_id
 FROM (SELECT DISTINCT * FROM screen_results WHERE confirmed IS TRUE)
 QUALIFY row_number() OVER (PARTITION BY session_id, window_start ORDER BY batch_id DESC) = 1"""
 
+SERVICE_CALL_STATS_SQL = """
+WITH t AS (
+  SELECT stage, session_id, window_start, count(*) AS n,
+         sum(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS ok,
+         sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END) AS failed,
+         sum(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS transport,
+         sum(latency_ms) AS latency_sum, max(latency_ms) AS latency_max
+  FROM service_replies GROUP BY stage, session_id, window_start)
+SELECT stage, sum(n)::BIGINT AS calls, sum(ok)::BIGINT AS succeeded, sum(failed)::BIGINT AS failed,
+       sum(transport)::BIGINT AS transport_errors,
+       sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)::BIGINT AS retried_targets,
+       round(sum(latency_sum)::DOUBLE / sum(n), 3) AS mean_latency_ms, max(latency_max) AS max_latency_ms
+FROM t GROUP BY stage"""
+
+RETRY_OUTCOMES_SQL = """
+SELECT stage, session_id, window_start, count(*)::BIGINT AS n_calls,
+       sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END)::BIGINT AS n_failed,
+       coalesce(bool_or(status = 200), false) AS recovered,
+       min(CASE WHEN status IS NULL OR status <> 200 THEN sent_at END) AS first_failure_at,
+       min(CASE WHEN status = 200 THEN sent_at END) AS first_success_at
+FROM service_replies GROUP BY stage, session_id, window_start
+HAVING sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END) > 0"""
+
+REPLAY_DIVERGENCE_SQL = """
+WITH d AS (SELECT DISTINCT session_id, window_start, batch_id, flagged, confirmed, fact_source FROM screen_results),
+w AS (
+  SELECT session_id, window_start, count(DISTINCT batch_id)::BIGINT AS n_deliveries,
+         min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+         arg_min({'flagged': flagged, 'confirmed': confirmed, 'fact_source': fact_source}, batch_id) AS f,
+         arg_max({'flagged': flagged, 'confirmed': confirmed, 'fact_source': fact_source}, batch_id) AS l
+  FROM d GROUP BY session_id, window_start)
+SELECT session_id, window_start, n_deliveries, first_batch_id, last_batch_id,
+       f.flagged AS first_flagged, l.flagged AS last_flagged, f.confirmed AS first_confirmed,
+       l.confirmed AS last_confirmed, f.fact_source AS first_fact_source, l.fact_source AS last_fact_source
+FROM w
+WHERE n_deliveries > 1 AND (f.flagged IS DISTINCT FROM l.flagged OR f.confirmed IS DISTINCT FROM l.confirmed
+                            OR f.fact_source IS DISTINCT FROM l.fact_source)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
@@ -209,6 +247,9 @@ REFERENCE_SQL: dict[str, str] = {
     "sink_confirmed_log": CONFIRMED_LOG_LINES_SQL,
     "sink_jdbc_confirmed": JDBC_RESULT_ROWS_SQL,
     "upsert_confirmed_results": LATEST_CONFIRMED_RESULTS_SQL,
+    "service_call_stats": SERVICE_CALL_STATS_SQL,
+    "retry_outcomes": RETRY_OUTCOMES_SQL,
+    "replay_divergence": REPLAY_DIVERGENCE_SQL,
     "stream_assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "stream_stitch_transcripts": STITCHED_TRANSCRIPTS_SQL,
 }
