@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.sources import feed as feeds
 from earshot.sources.tables import read_table
 
 
@@ -76,6 +77,49 @@ def replay_changes(results: DataFrame) -> DataFrame:
         F.col("f.fact_source").alias("first_fact_source"), F.col("l.fact_source").alias("last_fact_source"))
 
 
+def session_summary(results: DataFrame) -> DataFrame:
+    """Per session, from the latest delivery of each window: windows screened, flagged and
+    confirmed, the first and last window, deliveries received and windows delivered again."""
+    latest = F.max_by(F.struct("flagged", "confirmed"), F.col("batch_id"))
+    per_window = (results.groupBy("session_id", "window_start")
+                  .agg(latest.alias("l"), F.count("*").alias("rows"),
+                       F.countDistinct("batch_id").alias("batches")))
+    return (per_window.groupBy("session_id")
+            .agg(F.count("*").cast("bigint").alias("windows"),
+                 F.sum(F.when(F.col("l.flagged"), 1).otherwise(0)).cast("bigint").alias("flagged"),
+                 F.sum(F.when(F.col("l.confirmed"), 1).otherwise(0)).cast("bigint").alias("confirmed"),
+                 F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"),
+                 F.sum("rows").cast("bigint").alias("deliveries"),
+                 F.sum(F.when(F.col("batches") > 1, 1).otherwise(0)).cast("bigint").alias("replayed_windows")))
+
+
+def feed_report(records: DataFrame) -> DataFrame:
+    """Per topic: messages delivered, distinct positions, redelivered copies, unkeyed positions,
+    valid positions and rejected positions by reason.
+
+    Copies are counted in one aggregation by position before the per-topic
+    totals, so the only shuffles are on (topic, partition, offset) and on topic,
+    both after partial aggregation.  Copies are byte-identical, so any copy's
+    check stands for the position.
+    """
+    msgs = records.select("topic", "partition", F.col("offset").alias("seq"),
+                          F.col("value").cast("string").alias("value"),
+                          F.col("key").isNotNull().alias("has_key"))
+    per_position = (feeds.check_messages(msgs)
+                    .groupBy("topic", "partition", "seq")
+                    .agg(F.count("*").alias("copies"), F.first("_m.reason").alias("reason"),
+                         F.first("has_key").alias("has_key")))
+    counts = [F.sum(F.when(F.col("reason") == r, 1).otherwise(0)).cast("bigint").alias(r)
+              for r in feeds.REJECT_REASONS]
+    return (per_position.groupBy("topic")
+            .agg(F.sum("copies").cast("bigint").alias("messages"),
+                 F.count("*").cast("bigint").alias("positions"),
+                 (F.sum("copies") - F.count("*")).cast("bigint").alias("redelivered"),
+                 F.sum(F.when(~F.col("has_key"), 1).otherwise(0)).cast("bigint").alias("unkeyed"),
+                 F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("valid"),
+                 *counts))
+
+
 def service_call_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How each service stage behaves: calls, failures, retries and latency."""
     return call_stats(read_table(spark, folder, "service_replies"))
@@ -86,6 +130,16 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return retry_report(read_table(spark, folder, "service_replies"))
 
 
+def session_screening_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What screening found for each session, counting each window once at its latest delivery."""
+    return session_summary(read_table(spark, folder, "screen_results"))
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of the message feed per topic: copies, unkeyed producers and rejects by reason."""
+    return feed_report(read_table(spark, folder, "feed_records"))
+
+
 def replay_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose replayed deliveries answered differently from the first delivery."""
     return replay_changes(read_table(spark, folder, "screen_results"))

@@ -220,6 +220,18 @@ FROM w
 WHERE n_deliveries > 1 AND (f.flagged IS DISTINCT FROM l.flagged OR f.confirmed IS DISTINCT FROM l.confirmed
                             OR f.fact_source IS DISTINCT FROM l.fact_source)"""
 
+SESSION_SCREENING_SUMMARY_SQL = """
+WITH w AS (
+  SELECT session_id, window_start, arg_max({'flagged': flagged, 'confirmed': confirmed}, batch_id) AS l,
+         count(*) AS n, count(DISTINCT batch_id) AS batches
+  FROM screen_results GROUP BY session_id, window_start)
+SELECT session_id, count(*)::BIGINT AS windows,
+       sum(CASE WHEN l.flagged THEN 1 ELSE 0 END)::BIGINT AS flagged,
+       sum(CASE WHEN l.confirmed THEN 1 ELSE 0 END)::BIGINT AS confirmed,
+       min(window_start) AS first_window, max(window_start) AS last_window,
+       sum(n)::BIGINT AS deliveries, sum(CASE WHEN batches > 1 THEN 1 ELSE 0 END)::BIGINT AS replayed_windows
+FROM w GROUP BY session_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
@@ -250,6 +262,7 @@ REFERENCE_SQL: dict[str, str] = {
     "service_call_stats": SERVICE_CALL_STATS_SQL,
     "retry_outcomes": RETRY_OUTCOMES_SQL,
     "replay_divergence": REPLAY_DIVERGENCE_SQL,
+    "session_screening_summary": SESSION_SCREENING_SUMMARY_SQL,
     "stream_assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "stream_stitch_transcripts": STITCHED_TRANSCRIPTS_SQL,
 }

@@ -90,6 +90,35 @@ def test_feed_parsing_matches_a_hand_parser(spark):
         assert rejects == want_rejects
 
 
+def test_feed_health_matches_the_hand_parser(spark):
+    from collections import Counter, defaultdict
+
+    from earshot.plans.audits import feed_health
+
+    for folder in (SF, data_dir("odd")):
+        rows = read_table(spark, folder, "feed_records").collect()
+        copies = Counter((r.topic, r.partition, r.offset) for r in rows)
+        first = {}
+        for r in rows:
+            first.setdefault((r.topic, r.partition, r.offset), r)
+        want = defaultdict(Counter)
+        for pos, r in first.items():
+            value = None if r.value is None else bytes(r.value).decode("utf-8", errors="replace")
+            reason = brute_check(value)[0]
+            t = want[pos[0]]
+            t["messages"] += copies[pos]
+            t["positions"] += 1
+            t["redelivered"] += copies[pos] - 1
+            t["unkeyed"] += r.key is None
+            t["valid" if reason is None else reason] += 1
+        got = {r.topic: r.asDict() for r in feed_health(spark, folder).collect()}
+        assert set(got) == set(want)
+        for topic, t in want.items():
+            for k in ("messages", "positions", "redelivered", "unkeyed", "valid", "malformed",
+                      "missing_session", "missing_audio", "bad_sample"):
+                assert got[topic][k] == t[k], (topic, k)
+
+
 def test_each_chunk_gets_its_own_reply(spark):
     chunks = {(r.session_id, r.seq): r.audio_data for r in read_table(spark, SF, "audio_chunks").collect()}
     got = jobs.enrich_concurrent(spark, SF).collect()
