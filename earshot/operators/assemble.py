@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.config import AUDIO_WINDOW
@@ -62,3 +62,53 @@ def assemble_audio(chunks: DataFrame, size: str = AUDIO_WINDOW, *, repeat_tail:
         F.size(parts).alias("n_chunks"),
         audio.alias("audio_data"),
     )
+
+
+def assemble_audio_pieces(chunks: DataFrame, size: str = AUDIO_WINDOW, *, max_samples: int,
+                          repeat_tail: bool = False, order: Sequence[str] = ("ts", "seq"),
+                          time_col: str = "ts", keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """Like ``assemble_audio``, but a window holding more than ``max_samples`` samples is cut into
+    consecutive pieces, so no row grows with the traffic of one session.
+
+    Within each (keys, window), chunks are ordered by ``order`` and given the
+    running count of samples before them; a chunk joins piece
+    ``offset // max_samples``, so a piece holds at most ``max_samples`` plus
+    one chunk.  The running count is a window function over the hash
+    partitioning on (keys, window), and the piece aggregation reuses that
+    partitioning, so there is still one shuffle.  Exact repeats of a chunk
+    are adjacent in that order and count once.  A window at or under the
+    bound is a single piece equal to ``assemble_audio``'s segment.
+
+    Columns: ``keys``, window_start, window_end, piece, source (the piece's
+    first chunk), n_chunks, audio_data.
+    """
+    win = F.window(F.col(time_col), size)
+    row = F.struct(*[F.col(c) for c in order], F.col("source"), F.col("audio_data"))
+    keyed = chunks.select(*keys, win.alias("window"), *order,
+                          *[c for c in ("source", "audio_data") if c not in order])
+    by_window = Window.partitionBy(*keys, "window").orderBy(*order)
+    keyed = keyed.withColumn("_row", row).withColumn("_prev", F.lag("_row").over(by_window))
+    distinct = keyed.filter(F.col("_prev").isNull() | (F.col("_row") != F.col("_prev")))
+    rank = F.row_number().over(by_window) - 1
+    ranked = distinct.drop("_prev").withColumn("_rank", rank)
+    length = F.size("audio_data") * (F.when(F.col("_rank") > 0, 2).otherwise(1) if repeat_tail else F.lit(1))
+    before = F.coalesce(F.sum(length).over(by_window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieced = ranked.withColumn("piece", (before / F.lit(max_samples)).cast("int"))
+    part = F.struct(F.col("_rank"), F.col("source"), F.col("audio_data"))
+    grouped = (pieced.groupBy(*keys, "window", "piece")
+                     .agg(F.array_sort(F.collect_list(part)).alias("parts")))
+    parts = F.col("parts")
+    if repeat_tail:
+        audio = F.flatten(F.transform(parts, lambda p: F.when(
+            p["_rank"] == 0, p["audio_data"]).otherwise(F.concat(p["audio_data"], p["audio_data"]))))
+    else:
+        audio = F.flatten(F.transform(parts, lambda p: p["audio_data"]))
+    return grouped.select(
+        *keys,
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "piece",
+        F.get(parts, 0)["source"].alias("source"),
+        F.size(parts).alias("n_chunks"),
+        audio.alias("audio_data"),
+    )

@@ -15,7 +15,7 @@ from earshot.operators.assemble import gather_parts
 def stitch_transcripts(fragments: DataFrame, size: str = TEXT_WINDOW, *,
                        time_col: Column | str = "window_start",
                        keys: Sequence[str] = ("session_id",),
-                       order_col: str = "window_start") -> DataFrame:
+                       order_col: Column | str = "window_start") -> DataFrame:
     """Join each session's fragments in ``order_col`` order over tumbling windows of ``size``.
 
     A fragment lands in the window holding ``time_col``; for a nested 4-second
@@ -25,7 +25,8 @@ def stitch_transcripts(fragments: DataFrame, size: str = TEXT_WINDOW, *,
 
     Columns: ``keys``, window_start, window_end, source, n_fragments, text.
     """
-    part = F.struct(F.col(order_col).alias("at"), F.col("source"), F.col("text"))
+    at = F.col(order_col) if isinstance(order_col, str) else order_col
+    part = F.struct(at.alias("at"), F.col("source"), F.col("text"))
     grouped = gather_parts(fragments, time_col, size, part, keys)
     parts = F.col("parts")
     return grouped.select(

@@ -111,3 +111,21 @@ def test_wav_export_then_chunking_round_trips(spark):
 
 def jobs_assemble(spark):
     return assemble_audio(read_table(spark, data_dir("odd"), "audio_chunks"))
+
+
+def test_flooded_windows_are_cut_into_bounded_pieces_that_rejoin(spark):
+    from earshot.operators.assemble import assemble_audio_pieces
+
+    chunks = read_table(spark, data_dir("odd"), "audio_chunks")
+    whole = assemble_audio(chunks)
+    same = assemble_audio_pieces(chunks, max_samples=1 << 20).drop("piece")
+    assert canon_rows(whole.collect()) == canon_rows(same.collect())
+    pieces = assemble_audio_pieces(chunks, max_samples=1000)
+    longest_chunk = chunks.agg(F.max(F.size("audio_data"))).first()[0]
+    assert pieces.agg(F.max("piece")).first()[0] > 0
+    assert pieces.filter(F.size("audio_data") > 1000 + longest_chunk).count() == 0
+    rejoined = pieces.groupBy("session_id", "window_start").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece", "audio_data"))),
+                              lambda p: p["audio_data"])).alias("audio_data"))
+    assert canon_rows(rejoined.collect()) == canon_rows(whole.select("session_id", "window_start",
+                                                                     "audio_data").collect())
