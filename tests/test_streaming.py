@@ -14,15 +14,15 @@ from earshot.streaming.control import request_flush
 from tests.conftest import canon_rows, data_dir
 
 
-def land(df, folder: str, name: str) -> None:
-    """Write one feed file into a landing folder, as a producer would drop it."""
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_stage_{name}")
+def land(df, folder: str, name: str, table: str = "feed_records") -> None:
+    """Write one table file into a landing folder, as a producer would drop it."""
+    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_stage_{table}_{name}")
     import glob
     import os
     import shutil
-    src = glob.glob(f"{folder.removeprefix('file:')}/_stage_{name}/part-*.parquet")[0]
-    shutil.copy(src, f"{folder.removeprefix('file:')}/feed_records-{name}.parquet")
-    os.utime(f"{folder.removeprefix('file:')}/feed_records-{name}.parquet")
+    src = glob.glob(f"{folder.removeprefix('file:')}/_stage_{table}_{name}/part-*.parquet")[0]
+    shutil.copy(src, f"{folder.removeprefix('file:')}/{table}-{name}.parquet")
+    os.utime(f"{folder.removeprefix('file:')}/{table}-{name}.parquet")
 
 
 def test_chained_stream_equals_batch(spark):
@@ -127,3 +127,31 @@ def test_standing_job_sinks_read_back(spark):
     assert alerts.count() == n and alerts.filter("status = 200").count() == n
     quarantine = spark.read.parquet(f"{base}/out/quarantine")
     assert quarantine.count() == jobs.quarantine_feed_rejects(spark, folder).count()
+
+
+def test_chained_windows_survive_a_restart(spark):
+    from earshot.operators.backends import ChecksumSpeech
+    from earshot.schemas import AUDIO_CHUNKS
+    from earshot.streaming.control import run_available, with_control
+    from earshot.streaming.windows import stream_chained_transcripts
+
+    folder = data_dir("sf0.01")
+    chunks = read_table(spark, folder, "audio_chunks")
+    cut = chunks.agg(F.percentile_approx(F.unix_micros("ts"), 0.5).alias("m")).first().m
+    landing = work_path(spark, "chained-landing")
+    base = work_path(spark, "chained-restart")
+
+    def run():
+        stream = with_control(spark, stream_table(spark, landing, "audio_chunks"), f"{base}/control")
+        out = stream_chained_transcripts(stream, ChecksumSpeech())
+        run_available(out.writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"),
+                      f"{base}/ck")
+
+    land(chunks.filter(F.unix_micros("ts") < cut), landing, "00", "audio_chunks")
+    run()
+    land(chunks.filter(F.unix_micros("ts") >= cut), landing, "01", "audio_chunks")
+    request_flush(spark, f"{base}/control", AUDIO_CHUNKS, "ts")
+    run()
+    streamed = spark.read.parquet(f"{base}/out").filter(F.col("session_id").isNotNull())
+    batch = transcripts_from_chunks(chunks, Services()).select(*streamed.columns)
+    assert canon_rows(streamed.collect()) == canon_rows(batch.collect())
