@@ -129,3 +129,13 @@ def test_flooded_windows_are_cut_into_bounded_pieces_that_rejoin(spark):
                               lambda p: p["audio_data"])).alias("audio_data"))
     assert canon_rows(rejoined.collect()) == canon_rows(whole.select("session_id", "window_start",
                                                                      "audio_data").collect())
+
+
+def test_screening_ignores_row_order_and_partitioning(spark):
+    from earshot.plans.screen import screen_claims
+
+    chunks = read_table(spark, data_dir("odd"), "audio_chunks")
+    base = screen_claims(chunks)
+    shuffled = screen_claims(chunks.orderBy(F.rand(11)).repartition(7))
+    assert canon_rows(base.collect()) == canon_rows(shuffled.collect())
+    assert base.count() > 0
