@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as FutureTimeout
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.schemas import REPLY
@@ -35,6 +35,16 @@ def _is_null(value) -> bool:
     return value is None or (isinstance(value, float) and math.isnan(value))
 
 
+def per_task_concurrency(spark: SparkSession, budget: int, slots: int | None = None) -> int:
+    """Calls in flight per task so that all concurrently running tasks stay within ``budget``.
+
+    ``slots`` is the number of tasks that can run at once; by default the
+    context's default parallelism (executor cores).  Never less than one.
+    """
+    running = slots or spark.sparkContext.defaultParallelism
+    return max(1, budget // max(1, running))
+
+
 def reply_udf(backend, concurrency: int = 10, timeout: float = 600.0, on_error: str = "fail"):
     """The nondeterministic pandas UDF that calls ``backend`` for each non-null request."""
     if on_error not in ON_ERROR:

@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import AUDIO_WINDOW, TEXT_WINDOW
 from earshot.operators.assemble import assemble_audio_pieces
 from earshot.operators.backends import ChecksumSpeech, KeywordClassifier, KeywordFactChecker
+from earshot.operators.enrich import per_task_concurrency
 from earshot.operators.inference import (
     CLASSIFIER_CONCURRENCY,
     FACT_CHECK_CONCURRENCY,
@@ -36,7 +37,11 @@ from earshot.schemas import SCREENED_COLUMNS
 
 @dataclass
 class Services:
-    """The three backends of the screening flow and their calls in flight per task."""
+    """The three backends of the screening flow and their calls in flight per task.
+
+    For a service whose limit is global, derive the per-task figure with
+    ``Services.within_budgets`` (or ``per_task_concurrency``).
+    """
     speech: object = field(default_factory=ChecksumSpeech)
     classifier: object = field(default_factory=KeywordClassifier)
     fact_checker: object = field(default_factory=KeywordFactChecker)
@@ -45,6 +50,14 @@ class Services:
     fact_check_concurrency: int = FACT_CHECK_CONCURRENCY
     timeout: float = 600.0
 
+    def within_budgets(self, spark: SparkSession, speech: int, classifier: int,
+                       fact_check: int) -> "Services":
+        """Set calls in flight per task from cluster-wide budgets per service."""
+        self.speech_concurrency = per_task_concurrency(spark, speech)
+        self.classifier_concurrency = per_task_concurrency(spark, classifier)
+        self.fact_check_concurrency = per_task_concurrency(spark, fact_check)
+        return self
+
 
 # Samples per speech call at most (plus one chunk): 65 s of 16 kHz audio, 16 times a full
 # 4-second segment.  Only a window flooded far beyond real time is cut into pieces.

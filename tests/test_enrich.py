@@ -183,3 +183,14 @@ def test_unreadable_fact_check_reply_fails_or_is_marked(spark):
     kept = fact_check_claims(claims, UnreadableFactChecker(), on_error="keep").collect()
     assert len(kept) == 1
     assert (kept[0].decode_error, kept[0].is_fake_news, kept[0].status) == (True, None, 200)
+
+
+def test_cluster_budgets_become_per_task_limits(spark):
+    from earshot.operators.enrich import per_task_concurrency
+
+    assert per_task_concurrency(spark, 100, slots=8) == 12
+    assert per_task_concurrency(spark, 10, slots=64) == 1
+    s = Services().within_budgets(spark, speech=10, classifier=100, fact_check=100)
+    slots = spark.sparkContext.defaultParallelism
+    assert s.speech_concurrency == max(1, 10 // slots)
+    assert s.classifier_concurrency == max(1, 100 // slots)
