@@ -110,7 +110,12 @@ def test_standing_job_sinks_read_back(spark):
     settings = sjobs.StreamSettings(feed_dir=folder, db_url=db,
                                     db_properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     request_flush(spark, f"{base}/control", FEED_CHUNKS, "ts")
-    sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck", control_dir=f"{base}/control")
+    queries = sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck",
+                                       control_dir=f"{base}/control", report_late=True)
+    assert len(queries) == 3
+    marks = spark.read.parquet(f"{base}/out/late-report/watermarks/batch=*")
+    assert marks.count() >= 1
+    assert sjobs.read_late(spark, f"{base}/out/late-report").count() == 0  # one batch: nothing late
     confirmed = sjobs.read_screened(spark, f"{base}/out")
     n = confirmed.count()
     assert n == jobs.screen_feed_backfill(spark, folder).count() > 0
