@@ -76,7 +76,7 @@ def test_ingest_writes_each_position_once_across_restarts(spark):
     # The second landing redelivers every record of the first one.
     land(second.unionByName(first), landing, "01")
     sjobs.ingest_feed(spark, stream_table(spark, landing, "feed_records"), f"{base}/out", f"{base}/ck")
-    chunks = sjobs._read_batches(spark, f"{base}/out/chunks")
+    chunks = sjobs.read_batches(spark, f"{base}/out/chunks")
     positions = chunks.select("topic", "partition", "seq")
     assert positions.count() == positions.distinct().count()
     want = jobs.parse_chunk_feed(spark, folder).dropDuplicates(["topic", "partition", "seq"])
@@ -96,7 +96,7 @@ def test_late_chunks_are_reported(spark):
     land(feed.filter(F.col("timestamp") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR")), landing, "01")
     sjobs.late_chunk_report(spark, stream_table(spark, landing, "feed_records", max_files_per_trigger=1),
                             f"{base}/out", f"{base}/ck")
-    late = sjobs._read_batches(spark, f"{base}/out/late")
+    late = sjobs.read_batches(spark, f"{base}/out/late")
     valid_old = jobs.parse_chunk_feed(spark, folder).filter(
         F.col("ts") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR")).count()
     assert late.count() == valid_old > 0
