@@ -120,6 +120,17 @@ def feed_report(records: DataFrame) -> DataFrame:
                  *counts))
 
 
+def delivery_delays(results: DataFrame) -> DataFrame:
+    """Per delivering batch: deliveries, and the smallest, mean and greatest delay in seconds from
+    a window's end to its delivery."""
+    delay = (F.unix_micros("emitted_at") - F.unix_micros("window_end")) / F.lit(1_000_000.0)
+    return (results.withColumn("_delay", delay).groupBy("batch_id")
+            .agg(F.count("*").cast("bigint").alias("deliveries"),
+                 F.round(F.min("_delay"), 3).alias("min_delay_s"),
+                 F.round(F.avg("_delay"), 3).alias("mean_delay_s"),
+                 F.round(F.max("_delay"), 3).alias("max_delay_s")))
+
+
 def service_call_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How each service stage behaves: calls, failures, retries and latency."""
     return call_stats(read_table(spark, folder, "service_replies"))
@@ -140,6 +151,11 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return feed_report(read_table(spark, folder, "feed_records"))
 
 
+def delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after a window closes its result is delivered, per delivering batch."""
+    return delivery_delays(read_table(spark, folder, "screen_results"))
+
+
 def replay_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose replayed deliveries answered differently from the first delivery."""
     return replay_changes(read_table(spark, folder, "screen_results"))

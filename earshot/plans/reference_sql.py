@@ -232,6 +232,12 @@ SELECT session_id, count(*)::BIGINT AS windows,
        sum(n)::BIGINT AS deliveries, sum(CASE WHEN batches > 1 THEN 1 ELSE 0 END)::BIGINT AS replayed_windows
 FROM w GROUP BY session_id"""
 
+DELIVERY_DELAY_SQL = """
+SELECT batch_id, count(*)::BIGINT AS deliveries,
+       round(min(d), 3) AS min_delay_s, round(avg(d), 3) AS mean_delay_s, round(max(d), 3) AS max_delay_s
+FROM (SELECT batch_id, (epoch_us(emitted_at) - epoch_us(window_end)) / 1000000.0 AS d FROM screen_results)
+GROUP BY batch_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
@@ -263,6 +269,7 @@ REFERENCE_SQL: dict[str, str] = {
     "retry_outcomes": RETRY_OUTCOMES_SQL,
     "replay_divergence": REPLAY_DIVERGENCE_SQL,
     "session_screening_summary": SESSION_SCREENING_SUMMARY_SQL,
+    "delivery_delay": DELIVERY_DELAY_SQL,
     "stream_assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "stream_stitch_transcripts": STITCHED_TRANSCRIPTS_SQL,
 }
