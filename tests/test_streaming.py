@@ -160,3 +160,55 @@ def test_chained_windows_survive_a_restart(spark):
     streamed = spark.read.parquet(f"{base}/out").filter(F.col("session_id").isNotNull())
     batch = transcripts_from_chunks(chunks, Services()).select(*streamed.columns)
     assert canon_rows(streamed.collect()) == canon_rows(batch.collect())
+
+
+class LetterSpeech:
+    """A made-up speech backend for the test: each sample is a letter code, the reply is its upper case."""
+    stage = "speech"
+
+    def encode(self, samples):
+        return samples
+
+    def connect(self):
+        def call(samples):
+            return 200, "".join(chr(int(round(x * 32768))).upper() for x in samples)
+        return call
+
+
+def test_chained_windows_golden_case_with_a_late_row(spark):
+    import datetime as dt
+
+    from earshot.schemas import AUDIO_CHUNKS
+    from earshot.streaming.control import run_available
+    from earshot.streaming.windows import stream_chained_transcripts
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def rows(items):
+        return spark.createDataFrame(
+            [(sid, None, t0 + dt.timedelta(seconds=sec), i, [ord(c) for c in text])
+             for i, (sid, sec, text) in items], AUDIO_CHUNKS)
+
+    landing = work_path(spark, "golden-landing")
+    base = work_path(spark, "golden-chained")
+
+    def run():
+        stream = stream_table(spark, landing, "audio_chunks")
+        out = stream_chained_transcripts(stream, LetterSpeech(), delay="0 seconds")
+        return run_available(out.writeStream.format("parquet").option("path", f"{base}/out")
+                             .outputMode("append"), f"{base}/ck")
+
+    def emitted():
+        got = spark.read.parquet(f"{base}/out").collect()
+        return sorted((r.session_id, int((r.window_start - t0.replace(tzinfo=None)).total_seconds()), r.text)
+                      for r in got)
+
+    land(rows([(1, ("s", 0, "a")), (2, ("s", 3, "b")), (3, ("s", 4, "c")), (4, ("s", 17, "d")),
+               (5, ("s", 21, "e"))]), landing, "00", "audio_chunks")
+    run()
+    assert emitted() == [("s", 0, "AB C D")]
+    land(rows([(6, ("s", 1, "l")), (7, ("z", 100, "f"))]), landing, "01", "audio_chunks")
+    q = run()
+    assert emitted() == [("s", 0, "AB C D"), ("s", 20, "E")]
+    dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
+    assert dropped == 1
