@@ -212,3 +212,26 @@ def test_chained_windows_golden_case_with_a_late_row(spark):
     assert emitted() == [("s", 0, "AB C D"), ("s", 20, "E")]
     dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
     assert dropped == 1
+
+
+def test_late_report_survives_a_restart(spark):
+    folder = data_dir("sf0.001")
+    feed = read_table(spark, folder, "feed_records")
+    cut = feed.agg(F.max("timestamp").alias("m")).first().m
+    newest = feed.filter(F.col("timestamp") > F.lit(cut) - F.expr("INTERVAL 1 HOUR"))
+    older = feed.filter(F.col("timestamp") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR"))
+
+    def report(parts, restart_after):
+        landing = work_path(spark, "late-restart-landing")
+        base = work_path(spark, "late-restart")
+        for i, part in enumerate(parts):
+            land(part, landing, f"{i:02d}")
+            if i == restart_after or i == len(parts) - 1:
+                records = stream_table(spark, landing, "feed_records", max_files_per_trigger=1)
+                sjobs.late_chunk_report(spark, records, f"{base}/out", f"{base}/ck")
+        return sorted((r.topic, r.partition, r.seq) for r in sjobs.read_late(spark, f"{base}/out").collect())
+
+    parts = [newest, older.filter("partition % 2 = 0"), older.filter("partition % 2 = 1")]
+    once = report(parts, restart_after=len(parts) - 1)
+    restarted = report(parts, restart_after=0)
+    assert once == restarted and len(once) > 0
