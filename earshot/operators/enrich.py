@@ -3,7 +3,9 @@
 ``enrich_concurrent`` attaches one service reply to every row.  It runs as a
 scalar-iterator pandas UDF: each task opens one client from the backend and
 keeps at most ``concurrency`` calls in flight on a thread pool.  Replies are
-collected in submission order, so each reply stays on its own row.  The UDF is
+collected in submission order, so each reply stays on its own row, and the
+calls of the next Arrow batch are queued before the current one is
+collected, so slow calls at the end of a batch do not leave the pool idle.  The UDF is
 marked nondeterministic, which stops the optimizer from duplicating or
 re-evaluating the call when later filters refer to its result.
 
@@ -56,34 +58,48 @@ def reply_udf(backend, concurrency: int = 10, timeout: float = 600.0, on_error:
     def call_service(requests: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         call = backend.connect()
         pool = ThreadPoolExecutor(max_workers=concurrency)
+
+        def submit(batch: pd.Series) -> list:
+            return [None if _is_null(r) else pool.submit(call, r) for r in batch]
+
+        def collect(futures: list) -> pd.DataFrame:
+            status, body, error = [], [], []
+            for fut in futures:
+                if fut is None:
+                    status.append(None)
+                    body.append(None)
+                    error.append(None)
+                    continue
+                try:
+                    st, bd = fut.result(timeout=timeout)
+                    err = None if st == 200 else f"status {st}"
+                except FutureTimeout:
+                    fut.cancel()
+                    st, bd, err = None, None, f"timeout after {timeout} s"
+                except Exception as exc:  # transport error from the client
+                    st, bd, err = None, None, f"{type(exc).__name__}: {exc}"
+                if on_error == "fail" and st != 200:
+                    raise ServiceCallError(f"{backend.stage} call failed: {err}")
+                status.append(st)
+                body.append(bd)
+                error.append(err)
+            return pd.DataFrame({
+                "status": pd.array(status, dtype="Int32"),
+                "body": pd.Series(body, dtype=object),
+                "error": pd.Series(error, dtype=object),
+            })
+
+        # The next batch's calls are queued before the current batch is collected, so the
+        # pool stays busy across batch boundaries instead of idling behind the slowest call.
         try:
+            pending = None
             for batch in requests:
-                futures = [None if _is_null(r) else pool.submit(call, r) for r in batch]
-                status, body, error = [], [], []
-                for fut in futures:
-                    if fut is None:
-                        status.append(None)
-                        body.append(None)
-                        error.append(None)
-                        continue
-                    try:
-                        st, bd = fut.result(timeout=timeout)
-                        err = None if st == 200 else f"status {st}"
-                    except FutureTimeout:
-                        fut.cancel()
-                        st, bd, err = None, None, f"timeout after {timeout} s"
-                    except Exception as exc:  # transport error from the client
-                        st, bd, err = None, None, f"{type(exc).__name__}: {exc}"
-                    if on_error == "fail" and st != 200:
-                        raise ServiceCallError(f"{backend.stage} call failed: {err}")
-                    status.append(st)
-                    body.append(bd)
-                    error.append(err)
-                yield pd.DataFrame({
-                    "status": pd.array(status, dtype="Int32"),
-                    "body": pd.Series(body, dtype=object),
-                    "error": pd.Series(error, dtype=object),
-                })
+                futures = submit(batch)
+                if pending is not None:
+                    yield collect(pending)
+                pending = futures
+            if pending is not None:
+                yield collect(pending)
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
 

@@ -194,3 +194,18 @@ def test_cluster_budgets_become_per_task_limits(spark):
     slots = spark.sparkContext.defaultParallelism
     assert s.speech_concurrency == max(1, 10 // slots)
     assert s.classifier_concurrency == max(1, 100 // slots)
+
+
+def test_replies_stay_aligned_across_many_arrow_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        calls = spark.sparkContext.accumulator(0)
+        df = spark.range(0, 1000, numPartitions=2).select(F.col("id").cast("string").alias("r"))
+        out = enrich_concurrent(df, "r", EchoBackend(calls, sleep=0.004), concurrency=4).select(
+            "r", "reply.*").collect()
+    finally:
+        spark.conf.set(key, old)
+    assert calls.value == 1000 and len(out) == 1000
+    assert all(row.body.split("|peak=")[0] == row.r and int(row.body.split("|peak=")[1]) <= 4 for row in out)
