@@ -10,6 +10,8 @@ import wave
 from urllib.parse import unquote_plus
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earshot.operators.backends import checksum_word
@@ -181,3 +183,41 @@ def test_wav_export_reads_back(spark):
             frames = w.readframes(w.getnframes())
         samples = list(struct.unpack(f"<{len(frames) // 2}h", frames))
         assert samples == segs[(r.session_id, r.window_start)]
+
+
+# Made-up feed messages for the property below: every field may be missing, null, of another
+# JSON type or out of range, keys may be unquoted and a message may be cut short.
+_samples = st.lists(st.one_of(st.integers(-40000, 40000), st.none(), st.just("7"), st.just(1.5)),
+                    max_size=6)
+_field = {
+    "session_id": st.one_of(st.text(alphabet="s0123456789abcdef", min_size=1, max_size=8), st.none(),
+                            st.integers(0, 9)),
+    "audio_data": st.one_of(_samples, st.none(), st.integers(0, 3)),
+    "source": st.one_of(st.text(alphabet="ab:-1", max_size=5), st.none(), st.integers(0, 99)),
+}
+
+
+@st.composite
+def messages(draw):
+    body = {k: draw(v) for k, v in _field.items() if draw(st.booleans()) or k != "source"}
+    if draw(st.integers(0, 4)) == 0:
+        body.pop(draw(st.sampled_from(sorted(body))), None)
+    text = json.dumps(body, separators=(",", ":"))
+    if draw(st.booleans()):
+        text = re.sub(r'"(session_id|audio_data|source)":', r"\1:", text)
+    if draw(st.integers(0, 6)) == 0:
+        text = text[: draw(st.integers(0, max(0, len(text) - 1)))]
+    return text
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(messages(), min_size=20, max_size=40))
+def test_feed_checks_match_the_hand_parser_on_generated_messages(spark, values):
+    from earshot.sources.feed import check_messages
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r.i: (r.m.reason, r.m.session_id, r.m.source, r.m.audio_data)
+           for r in check_messages(df, out="m").select("i", "m").collect()}
+    for i, v in enumerate(values):
+        reason, sid, src, audio = brute_check(v)
+        assert got[i] == (reason, sid, src, audio), v
