@@ -19,6 +19,7 @@ from earshot.streaming import jobs as stream_jobs
 
 
 def registry() -> dict:
+    """Every job taking (spark, folder), by name, from the batch, audit and streaming modules."""
     out = {}
     for module in (batch_jobs, audits, stream_jobs):
         for name in dir(module):
@@ -31,6 +32,7 @@ def registry() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write its result."""
     jobs = registry()
     parser = argparse.ArgumentParser(prog="earshot", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")

@@ -87,6 +87,7 @@ class _Http:
         self.calls = calls
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         url = self.base_url + self.path
         send = self.transport or session_transport(self.pool_size)
         timeout, method, calls = self.timeout, self.method, self.calls
@@ -107,6 +108,7 @@ class HttpSpeech(_Http):
     path = SPEECH_PATH
 
     def encode(self, samples: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return speech_request(samples)
 
 
@@ -116,6 +118,7 @@ class HttpClassifier(_Http):
     path = CLASSIFIER_PATH
 
     def encode(self, text: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return classifier_request(text)
 
 
@@ -126,6 +129,7 @@ class HttpFactChecker(_Http):
     path = FACT_CHECK_PATH
 
     def encode(self, text: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return fact_check_query(text)
 
 
@@ -135,6 +139,7 @@ class HttpAlerts(_Http):
     path = ALERT_PATH
 
     def encode(self, payload: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return payload
 
 
@@ -183,9 +188,11 @@ class ChecksumSpeech:
         self.calls = calls
 
     def encode(self, samples: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return samples
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         calls = self.calls
 
         def call(request) -> tuple[int, str]:
@@ -207,9 +214,11 @@ class KeywordClassifier:
         self.calls = calls
 
     def encode(self, text: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return text
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         tokens, calls = self.tokens, self.calls
 
         def call(text: str) -> tuple[int, str]:
@@ -230,9 +239,11 @@ class KeywordFactChecker:
         self.calls = calls
 
     def encode(self, text: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return text
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         tokens, base, calls = self.tokens, self.base, self.calls
 
         def call(text: str) -> tuple[int, str]:
@@ -255,9 +266,11 @@ class FolderAlerts:
         self.calls = calls
 
     def encode(self, payload: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return payload
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         folder = self.folder.removeprefix("file:")
         os.makedirs(folder, exist_ok=True)
         path = os.path.join(folder, f"alerts-{uuid.uuid4().hex}.jsonl")
@@ -303,9 +316,11 @@ class ModelBackend:
         self.calls = calls
 
     def encode(self, request: Column) -> Column:
+        """The request as a column expression, built in the JVM."""
         return request
 
     def connect(self):
+        """Open this task\'s client: a callable ``request -> (status, body)``."""
         model = executor_model(self.key, self.loader)
         calls = self.calls
 
@@ -332,6 +347,7 @@ class SpectralSpeechModel:
         self.band_of_bin = np.clip(np.searchsorted(edges, freqs) - 1, 0, bands - 1)
 
     def predict(self, samples) -> str:
+        """Words for one segment of float samples: one per run of voiced frames in the same band."""
         x = np.asarray(samples, dtype=np.float32)
         n = x.size // self.frame
         if n == 0:
@@ -352,6 +368,7 @@ class SpectralSpeechModel:
 
 
 def spectral_speech_model() -> SpectralSpeechModel:
+    """Loader of the executor-side speech model (picklable, so it can ship with a backend)."""
     return SpectralSpeechModel()
 
 

@@ -8,6 +8,7 @@ from earshot.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in an archive folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
