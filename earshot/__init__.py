@@ -11,8 +11,10 @@ Layout:
     sources/    readers: message feed, WAV archives, raw PCM blobs, tables
     operators/  assembly, stitching, concurrent enrichment, inference stages
     sinks/      logs, JDBC, alerts, WAV export, chunk feed, result merge
-    plans/      composed screening jobs
+    plans/      composed screening jobs, one job per query, operational audits
     streaming/  standing and replayed streaming jobs
+
+``python -m earshot --list`` names every job; each takes (spark, folder).
 """
 
 __all__ = ["__version__"]
