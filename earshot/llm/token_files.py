@@ -9,7 +9,9 @@ doc_id range of every few thousand rows and Bloom filters answer whether an id c
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +24,16 @@ from pyspark.sql import Window
 from earshot.llm.bpe import vocabulary_text
 from earshot.llm.common import slices
 
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 _LOADED: dict[str, "_Pieces"] = {}
 
 
 class _Pieces:
-    """Packed ids of white-space-free pieces, encoded by the tokenizers library in batches."""
+    """Packed ids of white-space-free pieces, encoded by the tokenizers library in batches.
+
+    Most new pieces differ from known ones only in case or in a closing full stop or comma, which
+    are tokens of their own.  Lower-casing first and cutting those off saves most library calls.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         from tokenizers import Tokenizer
@@ -38,14 +44,28 @@ class _Pieces:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
+        cut = [plain(t).replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        new = list({p for pieces in cut for p in pieces} - self.known.keys())
+        known, here = self.known, set().union(*cut)
+        new = here - known.keys()
+        closed = [p for p in new if p[-1:] in (".", ",") and p[:-1].isalpha()]
+        new = list((new.difference(closed) | {p[:-1] for p in closed} | {".", ","}) - known.keys())
         for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.asarray(found.ids, "<u4").tobytes()
-        last = np.uint32(end).astype("<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) + last for pieces in cut]
+            known[piece] = array("I", found.ids).tobytes()
+        for p in closed:
+            known[p] = known[p[:-1]] + known[p[-1]]
+        last = array("I", [end]).tobytes()
+        packed = [b"".join(map(known.__getitem__, pieces)) + last for pieces in cut]
+        for p in closed:
+            del known[p]
+        return packed
+
+
+def plain(text: str) -> str:
+    """The text lower-cased as the vocabulary's normaliser does, or unchanged where that could differ."""
+    low = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    return text if "<|" in text or not unicodedata.is_normalized("NFC", low) else low
 
 
 def _pieces(vocabulary: str) -> _Pieces:
