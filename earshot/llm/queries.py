@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.config import work_path
-from earshot.llm import bpe, token_files
+from earshot.llm import bpe, quality, token_files, toxicity
 from earshot.llm.common import read
 
 
@@ -19,3 +20,27 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "token-ids")
     token_files.write_token_ids(read(spark, folder, "documents"), path)
     return token_files.token_index(spark, path)
+
+
+def _fold(folds: int) -> Column:
+    """A stable fold number from the document's id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the labels is held out of training."""
+    docs, held_out = read(spark, folder, "documents"), _fold(5) == 0
+    labels = read(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _scored(toxicity.score(docs, toxicity.train(docs, labels)), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality; a third of the labels is held out of training."""
+    docs, held_out = read(spark, folder, "documents"), _fold(3) == 1
+    labels = read(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return _scored(quality.score(docs, quality.train(docs, labels)), held_out)
