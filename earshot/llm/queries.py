@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import work_path
-from earshot.llm import bpe, quality, token_files, toxicity
+from earshot.llm import bpe, decontaminate, licences, neighbours, quality, surrogates, token_files, toxicity
 from earshot.llm.common import read
 
 
@@ -44,3 +44,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), _fold(3) == 1
     labels = read(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
     return _scored(quality.score(docs, quality.train(docs, labels)), held_out)
+
+
+def pii_surrogates(spark: SparkSession, folder: str, key: str = "earshot") -> DataFrame:
+    """Every document with personal data replaced by stand-ins."""
+    return surrogates.replace_entities(read(spark, folder, "documents"), key)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a benchmark item, exactly or with a few words changed."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return licences.find_notices(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
