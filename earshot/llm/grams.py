@@ -38,19 +38,21 @@ def runs(breaks: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(start), np.flatnonzero(stop) + 1
 
 
-def hash_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of the byte strings data[first:last]."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
-    powers = np.full(len(data) + 1, _ODD)
-    powers[0] = 1
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors: (sums[b] - sums[a]) * factors[a] depends on data[a:b] alone."""
+    powers, back = np.full(len(data) + 1, _ODD), np.full(len(data) + 1, _ODD_INVERSE)
+    powers[0] = back[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * powers[:-1], out=total[1:])
-    back = np.full(len(data) + 1, _ODD_INVERSE)
-    back[0] = 1
     np.multiply.accumulate(back, out=back)
-    return mix((total[last] - total[first]) * back[first] + (last - first).astype(np.uint64))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * powers[:-1], out=sums[1:])
+    return sums, back
+
+
+def hash_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings data[first:last]."""
+    sums, back = prefix_sums(data)
+    return mix((sums[last] - sums[first]) * back[first] + (last - first).astype(np.uint64))
 
 
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
