@@ -103,7 +103,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and an item it repeats: doc_id, item_id, n_words, edits.
 
     ``n_words`` is the item's length and ``edits`` the distance of its best match in the document.
-    Null and empty texts, and items of fewer than 8 words, match nothing.  Rows with the same ids
+    Null and empty texts, rows without an id and items of fewer than 8 words match nothing.  Rows with the same ids
     are treated as one document or item.
     """
     keys = saved(item_keys(items), "benchmark-keys")
@@ -113,6 +113,23 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_grams, in_keys, sizes = shared.value
+        width = int(sizes.max(initial=0)) + 2 * SLACK
+
+        def keyed(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+            owner, region, first, last, enough = (np.concatenate(x) for x in zip(*parts))
+            for k, length in enumerate(sizes):
+                chosen = np.flatnonzero(enough[:, k])
+                if not len(chosen):
+                    continue
+                found = window_keys(region.ravel(), chosen * width + SLACK, int(length))
+                which, sample = np.nonzero(passes(found, in_keys))
+                if len(which):
+                    rows = chosen[which]
+                    texts = [region[r, first[r]:min(last[r], length + 2 * SLACK)].tobytes() for r in rows]
+                    yield pa.RecordBatch.from_arrays([pa.array(owner[rows]), pa.array(found[which, sample].astype(np.int64)),
+                                                      pa.array(texts, pa.binary())], names=["doc_id", "key", "text_words"])
+
+        waiting, count = [], 0
         for batch in slices(batches):
             words, at = tokens(batch.column(1))
             triples, from_ = grams.ngrams(words, at, 3)
@@ -121,35 +138,34 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             # A triple equal to the one before it, as in stuttering text, says nothing new.
             hit = passes(triples, in_grams)
             hit[1:] &= (triples[1:] != triples[:-1]) | (row[1:] != row[:-1])
-            hits = np.zeros(len(words) + 1, np.int64)
-            hits[place[hit] + 1] = 1
-            is_hit = hits[1:].astype(bool)
-            hits = np.cumsum(hits)
+            is_hit = np.zeros(len(words), bool)
+            is_hit[place[hit]] = True
+            hits = np.concatenate([[0], np.cumsum(is_hit)])
             # An item begins at the first triple of a run of hits, or shortly before it if its first words changed.
             heads = np.flatnonzero(is_hit & ~np.concatenate([[False], is_hit[:-1]]))
             heads = np.unique((heads[:, None] - np.arange(4)).ravel())
             heads = heads[heads >= 0]
-            if not len(heads):
-                continue
             doc = np.searchsorted(at, heads, "right") - 1
-            for length in sizes:
-                last = np.minimum(heads + length, at[doc + 1])
-                enough = hits[last] - hits[heads] >= max(1, (1 - 3 * EDITS) * length - 3)
-                enough &= heads + length <= at[doc + 1] + SLACK
-                if not enough.any():
-                    continue
-                chosen, owner = heads[enough], doc[enough]
-                found = window_keys(words, chosen, int(length)).astype(np.uint64)
-                which, sample = np.nonzero(passes(found, in_keys))
-                if len(which):
-                    first = np.maximum(chosen - SLACK, at[owner])
-                    end = np.minimum(chosen + length + SLACK, at[owner + 1])
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": batch.column(0).take(pa.array(owner[which])),
-                        "key": pa.array(found[which, sample].astype(np.int64)),
-                        "text_words": pa.array([words[first[k]:end[k]].tobytes() for k in which], pa.binary())})
-
-    candidates = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
+            last = heads[:, None] + sizes
+            within = np.minimum(last, at[doc + 1][:, None])
+            enough = hits[within] - hits[heads][:, None] >= np.maximum(1, (1 - 3 * EDITS) * sizes - 3)
+            enough &= last <= at[doc + 1][:, None] + SLACK
+            some = enough.any(axis=1)
+            heads, doc, enough = heads[some], doc[some], enough[some]
+            if len(heads):
+                columns = heads[:, None] - SLACK + np.arange(width)
+                inside = (columns >= at[doc][:, None]) & (columns < at[doc + 1][:, None])
+                region = np.where(inside, words[np.clip(columns, 0, len(words) - 1)], np.uint64(0))
+                first = inside.argmax(axis=1)
+                waiting.append((batch.column(0).to_numpy(zero_copy_only=False)[doc], region, first, first + inside.sum(axis=1), enough))
+                count += len(heads)
+            if count > 20_000:
+                yield from keyed(waiting)
+                waiting, count = [], 0
+        if waiting:
+            yield from keyed(waiting)
+
+    candidates = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
                   .mapInArrow(windows, "doc_id long, key long, text_words binary")
                   .join(keys.filter("not is_gram").drop("is_gram"), "key")
                   .groupBy("doc_id", "item_id", "text_words").agg(F.first("item_words").alias("item_words")))
@@ -157,10 +173,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, edits = [], []
-            for text, item in zip(batch.column(2), batch.column(3)):
-                words = np.frombuffer(item.as_py(), np.uint64)
+            for text, item in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                words = np.frombuffer(item, np.uint64)
                 n.append(len(words))
-                edits.append(edit_distance(words, np.frombuffer(text.as_py(), np.uint64)))
+                edits.append(0 if text.find(item) % 8 == 0 else edit_distance(words, np.frombuffer(text, np.uint64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int32()), pa.array(edits, pa.int32())],
                                              names=["doc_id", "item_id", "n_words", "edits"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import work_path
-from earshot.llm import bpe, decontaminate, licences, neighbours, quality, repeats, surrogates, token_files, toxicity
+from earshot.llm import bpe, decontaminate, jaccard, licences, neighbours, quality, repeats, surrogates, token_files, toxicity
 from earshot.llm.common import read
 
 
@@ -70,3 +70,8 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Remove byte strings of 400 or more that occur elsewhere; sizes and a digest of what is left."""
     return repeats.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies."""
+    return jaccard.similar_groups(read(spark, folder, "documents"))

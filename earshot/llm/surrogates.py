@@ -20,12 +20,14 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9
 CARD = r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ -]?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ -]\d{2,4}){2,4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
-PASSWORD = r"(?<=(?:password|passwd|secret|token|api_key)[=:])[^\s\"',;]{6,}"
+PASSWORD = r"(?<![A-Za-z])(?:password|passwd|secret|token|api_key)[=:][^\s\"',;]{6,}"
 KEY = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})(?![A-Za-z0-9])"
 MALE = r"Mr\.?|Herr|Señor|Monsieur|г-н"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Madame|г-жа"
 NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
 # The card pattern's back-reference needs the first group, so it leads.
+# A quick test that every text with an entity passes.
+HINT = "[0-9@=:]|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|г-"
 ANY = "|".join((CARD, PASSWORD, EMAIL, IP, PHONE, KEY, NAME))
 
 GIVEN = {  # common given names by script and gender
@@ -97,7 +99,8 @@ def stand_in(key: str, attempt: Column) -> Column:
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?!\d))?", 0)
     phone = F.concat(country, _scramble(F.expr("substring(value, length(regexp_extract(value, '^([+][0-9]{1,3}(?![0-9]))?', 0)) + 1)"), stream, "23456789"))
     secret = (F.when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _scramble(F.substring(value, 5, 16), stream)))
-              .when(value.rlike("^[0-9a-f]+$"), _scramble(value, stream, small="abcdef")).otherwise(_scramble(value, stream)))
+              .when(value.rlike("^[0-9a-f]+$"), _scramble(value, stream, small="abcdef"))
+              .otherwise(F.concat(F.regexp_extract(value, "^[^=:]*[=:]", 0), _scramble(F.regexp_extract(value, "^[^=:]*[=:](.*)", 1), stream))))
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(is_a(EMAIL), mail).when(is_a(CARD), _card(value, stream)).when(is_a(IP), address)
             .when(is_a(PHONE), phone).when(is_a(NAME), _name(value, key, attempt)).otherwise(secret))
@@ -128,7 +131,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     same key gives the same stand-ins in a later run unless new values clash.
     """
     text_key = F.concat(F.xxhash64("text").cast("string"), F.lit("/"), F.length("text").cast("string"))
-    holds = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    holds = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     found = saved(docs.filter(holds).select(text_key.alias("text_key"), F.explode(
         F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value")).distinct(), "found")
     table = found.join(surrogate_table(found, key), "value")

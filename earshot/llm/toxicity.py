@@ -133,22 +133,35 @@ def sample(labels: DataFrame, max_rows: int) -> DataFrame:
     return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The probability that each document is toxic: doc_id, score.  An empty text gets the bias alone."""
+def probabilities(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """How likely each text is toxic; an empty text gets the bias alone."""
     bits = int(len(weights) - 1).bit_length() - 1
+    index, row = features(*utf8(column), bits)
+    used = weights[index] != 0
+    index, starts = distinct(index[used], row[used], len(column), bits)
+    total = np.concatenate([[0.0], np.cumsum(weights[index], dtype=float)])
+    return 1 / (1 + np.exp(-np.clip(total[starts[1:]] - total[starts[:-1]] + weights[-1], -30, 30)))
+
+
+def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The probability that each document is toxic: doc_id, score."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shared.value
-        active = w != 0
         for batch in slices(batches):
-            index, row = features(*utf8(batch.column(1)), bits)
-            used = active[index]
-            index, starts = distinct(index[used], row[used], batch.num_rows, bits)
-            total = np.concatenate([[0.0], np.cumsum(w[index], dtype=float)])
-            margin = np.clip(total[starts[1:]] - total[starts[:-1]] + w[-1], -30, 30)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-margin)))],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(probabilities(batch.column(1), shared.value))],
                                              names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose probability reaches ``threshold``, all columns kept."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(probabilities(batch.column(at), shared.value) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
