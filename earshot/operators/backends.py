@@ -146,8 +146,8 @@ class HttpAlerts(_Http):
 # ----------------------------------------------------------- request bodies
 
 def speech_request(samples: Column) -> Column:
-    """``{"stt_input":[...]}`` from float samples."""
-    return F.to_json(F.struct(samples.alias("stt_input")))
+    """``{"stt_input":[...]}`` from float samples, each written as exactly the number it is."""
+    return F.to_json(F.struct(samples.cast("array<double>").alias("stt_input")))
 
 
 def classifier_request(text: Column) -> Column:

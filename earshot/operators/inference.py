@@ -17,6 +17,7 @@ from earshot.functions.pcm import scale_to_float
 from earshot.operators.backends import classifier_request, fact_check_query, speech_request
 from earshot.operators.enrich import enrich_concurrent
 from earshot.schemas import FACT_CHECK_REPLY_DDL
+from earshot.sources.feed import only_object
 
 # Calls in flight per task for each stage.
 SPEECH_CONCURRENCY = 10
@@ -89,10 +90,10 @@ def decode_fact_check(body: Column) -> Column:
     (absent included); ``fact_source`` is kept only when it is a string.  An
     empty, null or non-object body is a decode error with null fields.
     """
-    j = F.from_json(body, FACT_CHECK_REPLY_DDL, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    j = only_object(body, FACT_CHECK_REPLY_DDL)
     flag_t = F.schema_of_variant(j["is_fake_news"])
     src_t = F.schema_of_variant(j["fact_source"])
-    bad = j.isNull() | j["_corrupt_record"].isNotNull()
+    bad = j.isNull()
     flag = (
         F.when(flag_t == "BOOLEAN", F.variant_get(j["is_fake_news"], "$", "boolean"))
          .when(flag_t == "STRING", F.lower(F.variant_get(j["is_fake_news"], "$", "string")) == "true")

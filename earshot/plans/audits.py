@@ -46,12 +46,12 @@ def call_stats(replies: DataFrame) -> DataFrame:
 
 def retry_report(replies: DataFrame) -> DataFrame:
     """Per call target (stage, session, window) with at least one failed call: how many calls
-    and failures it took, whether a call succeeded, and when the first failure and the first
+    and failures it took, whether a call succeeded after the first failure, and when the first failure and the first
     success were sent."""
     return (replies.groupBy("stage", "session_id", "window_start")
             .agg(F.count("*").cast("bigint").alias("n_calls"),
                  F.sum(F.when(_failed(), 1).otherwise(0)).cast("bigint").alias("n_failed"),
-                 F.max(_ok()).alias("recovered"),
+                 (F.max(F.when(_ok(), F.col("sent_at"))) > F.min(F.when(_failed(), F.col("sent_at")))).alias("recovered"),
                  F.min(F.when(_failed(), F.col("sent_at"))).alias("first_failure_at"),
                  F.min(F.when(_ok(), F.col("sent_at"))).alias("first_success_at"))
             .filter(F.col("n_failed") > 0)

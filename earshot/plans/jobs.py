@@ -42,9 +42,6 @@ from earshot.sources.tables import read_table
 from earshot.sources.wav import source_wav_chunks as _wav_chunks
 from earshot.sources.wav import validate_recordings as _validate
 
-# Topics of the chunk feed.
-FEED_TOPICS = ("audio-feed", "audio-feed-eu")
-
 
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audio_chunks")
@@ -224,7 +221,7 @@ def screen_claims_live_services(spark: SparkSession, folder: str,
 # ------------------------------------------------------------ feed
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.raw_messages(read_table(spark, folder, "feed_records"), FEED_TOPICS)
+    return feeds.raw_messages(read_table(spark, folder, "feed_records"))
 
 
 def parse_chunk_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,7 +199,8 @@ FROM t GROUP BY stage"""
 RETRY_OUTCOMES_SQL = """
 SELECT stage, session_id, window_start, count(*)::BIGINT AS n_calls,
        sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END)::BIGINT AS n_failed,
-       coalesce(bool_or(status = 200), false) AS recovered,
+       coalesce(max(CASE WHEN status = 200 THEN sent_at END)
+                > min(CASE WHEN status IS NULL OR status <> 200 THEN sent_at END), false) AS recovered,
        min(CASE WHEN status IS NULL OR status <> 200 THEN sent_at END) AS first_failure_at,
        min(CASE WHEN status = 200 THEN sent_at END) AS first_success_at
 FROM service_replies GROUP BY stage, session_id, window_start

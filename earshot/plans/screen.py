@@ -4,10 +4,10 @@
            -> keep flagged -> fact-check -> keep confirmed
 
 Physical plan.  The audio is shuffled once, on (session_id, 4-second window);
-within that partitioning a running sample count cuts a flooded window into
-bounded pieces, the speech call runs in the reducing tasks, and only short
-texts are shuffled again, on (session_id, 20-second window), for stitching.  Classification and fact-checking are narrow and run
-in the same tasks as the stitching.  A busy session is spread over its
+the speech call runs in the reducing tasks, once per segment, and only short
+texts are shuffled again, on (session_id, 20-second window), for stitching.
+Classification and fact-checking are narrow and run in the same tasks as the
+stitching.  A busy session is spread over its
 windows, never gathered into one task.
 """
 
@@ -17,10 +17,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.config import AUDIO_WINDOW, TEXT_WINDOW
-from earshot.operators.assemble import assemble_audio_pieces
+from earshot.operators.assemble import assemble_audio
 from earshot.operators.backends import ChecksumSpeech, KeywordClassifier, KeywordFactChecker
 from earshot.operators.enrich import per_task_concurrency
 from earshot.operators.inference import (
@@ -35,6 +34,7 @@ from earshot.operators.inference import (
 from earshot.operators.stitch import stitch_transcripts
 from earshot.schemas import SCREENED_COLUMNS
 
+
 @dataclass
 class Services:
     """The three backends of the screening flow and their calls in flight per task.
@@ -59,29 +59,16 @@ class Services:
         return self
 
 
-# Samples per speech call at most (plus one chunk): 65 s of 16 kHz audio, 16 times a full
-# 4-second segment.  Only a window flooded far beyond real time is cut into pieces.
-MAX_SEGMENT_SAMPLES = 1 << 20
-
-
 def transcripts_from_chunks(chunks: DataFrame, services: Services, *, repeat_tail: bool = False,
                             order: Sequence[str] = ("ts", "seq"),
                             audio_window: str = AUDIO_WINDOW,
-                            text_window: str = TEXT_WINDOW,
-                            max_segment_samples: int = MAX_SEGMENT_SAMPLES) -> DataFrame:
-    """Assemble, transcribe and stitch: one row per session and text window.
-
-    A segment holding more than ``max_segment_samples`` samples is sent to
-    the speech service in consecutive pieces whose texts are stitched in
-    order, so no request or row grows with one session's traffic.
-    """
-    segments = assemble_audio_pieces(chunks, audio_window, max_samples=max_segment_samples,
-                                     repeat_tail=repeat_tail, order=order)
+                            text_window: str = TEXT_WINDOW) -> DataFrame:
+    """Assemble, transcribe and stitch: one row per session and text window."""
+    segments = assemble_audio(chunks, audio_window, repeat_tail=repeat_tail, order=order)
     fragments = transcribe_segments(segments.drop("n_chunks"), services.speech,
                                     concurrency=services.speech_concurrency,
                                     timeout=services.timeout)
-    return stitch_transcripts(fragments, text_window, time_col="window_start",
-                              order_col=F.struct("window_start", "piece"))
+    return stitch_transcripts(fragments, text_window, time_col="window_start")
 
 
 def screen_transcripts(transcripts: DataFrame, services: Services) -> DataFrame:
@@ -97,8 +84,7 @@ def screen_transcripts(transcripts: DataFrame, services: Services) -> DataFrame:
 
 def screen_claims(chunks: DataFrame, services: Services | None = None, *,
                   repeat_tail: bool = False, order: Sequence[str] = ("ts", "seq"),
-                  audio_window: str = AUDIO_WINDOW, text_window: str = TEXT_WINDOW,
-                  max_segment_samples: int = MAX_SEGMENT_SAMPLES) -> DataFrame:
+                  audio_window: str = AUDIO_WINDOW, text_window: str = TEXT_WINDOW) -> DataFrame:
     """Confirmed false claims in a chunk table, one row per session and text window.
 
     ``chunks`` needs session_id, source, ts, the ``order`` columns and
@@ -106,6 +92,5 @@ def screen_claims(chunks: DataFrame, services: Services | None = None, *,
     """
     services = services or Services()
     transcripts = transcripts_from_chunks(chunks, services, repeat_tail=repeat_tail, order=order,
-                                          audio_window=audio_window, text_window=text_window,
-                                          max_segment_samples=max_segment_samples)
+                                          audio_window=audio_window, text_window=text_window)
     return screen_transcripts(transcripts.drop("n_fragments"), services)

@@ -93,9 +93,10 @@ REPLY = T.StructType([
 ])
 
 # Wire message of the chunk feed, parsed with typed checks afterwards.
-FEED_MESSAGE_DDL = "source STRING, session_id VARIANT, audio_data VARIANT, _corrupt_record STRING"
-FEED_TYPED_DDL = "source STRING, session_id VARIANT, audio_data ARRAY<SMALLINT>, _corrupt_record STRING"
-FACT_CHECK_REPLY_DDL = "is_fake_news VARIANT, fact_source VARIANT, _corrupt_record STRING"
+# Documents are parsed as the one element of an array, which shows text after their end.
+FEED_MESSAGE_DDL = "ARRAY<STRUCT<source: VARIANT, session_id: VARIANT, audio_data: VARIANT>>"
+FEED_TYPED_DDL = "ARRAY<STRUCT<source: VARIANT, session_id: VARIANT, audio_data: ARRAY<SMALLINT>>>"
+FACT_CHECK_REPLY_DDL = "ARRAY<STRUCT<is_fake_news: VARIANT, fact_source: VARIANT>>"
 
 # Typed chunks parsed from the feed, with their log position.
 FEED_CHUNKS = T.StructType([

@@ -57,61 +57,62 @@ def raw_messages(records: DataFrame, topics: Sequence[str] | None = None) -> Dat
     )
 
 
-_PARSE_OPTIONS = {"allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": "_corrupt_record"}
+_PARSE_OPTIONS = {"allowUnquotedFieldNames": "true"}
 
 
-def _reject_reason(value: Column) -> Column:
-    """The first failing check of a message, from a parse that keeps every JSON type (VARIANT)."""
-    j = F.from_json(value, FEED_MESSAGE_DDL, _PARSE_OPTIONS)
+def only_object(text: Column, ddl: str, options: dict[str, str] | None = None) -> Column:
+    """The fields of a text that is exactly one JSON object, else null."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ddl, options or {})
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(parsed) == 1), F.get(parsed, 0))
+
+
+def _reject_reason(j: Column) -> Column:
+    """The first failing check of a message parsed with every JSON type kept; null when it is valid."""
     sid_type = F.schema_of_variant(j["session_id"])
     audio_type = F.schema_of_variant(j["audio_data"])
     samples = F.try_variant_get(j["audio_data"], "$", "array<bigint>")
     out_of_range = F.exists(samples, lambda x: x.isNull() | (x < -32768) | (x > 32767))
     return (
-        F.when(value.isNull() | j.isNull() | j["_corrupt_record"].isNotNull(), F.lit("malformed"))
+        F.when(j.isNull(), F.lit("malformed"))
          .when(sid_type.isNull() | (sid_type != "STRING"), F.lit("missing_session"))
          .when(audio_type.isNull() | (audio_type == "VOID"), F.lit("missing_audio"))
          .when(~audio_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>") | samples.isNull() | out_of_range,
                F.lit("bad_sample"))
-         .otherwise(F.lit("malformed"))
     )
 
 
 def check_messages(messages: DataFrame, value_col: str = "value", out: str = "_m") -> DataFrame:
     """Add ``out`` = struct<reason, session_id, source, audio_data>; reason is null when valid.
 
-    Valid: a JSON object (field names may be unquoted) with ``session_id`` a
-    string and ``audio_data`` an array of JSON integers in -32768..32767
-    (possibly empty).  ``source`` keeps a string as is, a number as its
-    decimal text, and is null when absent.  Unknown fields are ignored and a
-    repeated field keeps its last value.
-
-    The audio is parsed straight into ``ARRAY<SMALLINT>``: a string, a
-    fraction or an out-of-range number fails that parse.  Only the few
-    messages that fail it are parsed again with every type kept, to name the
-    first failing check.  The parse and the reason are separate projections,
-    so each is computed once per message.
+    Valid: UTF-8 text that is one JSON object (field names may be unquoted)
+    with ``session_id`` a string and ``audio_data`` an array of JSON integers
+    in -32768..32767 (possibly empty).  ``source`` keeps a string as is, a
+    number as its decimal text, and is null when absent.  Unknown fields are
+    ignored and a repeated field keeps its last value.
+
+    The audio is parsed straight into ``ARRAY<SMALLINT>``.  Only the few
+    messages that fail it are parsed again with every type kept, which names
+    the first failing check or finds the message valid after all.  Parses and
+    checks are separate projections, so each is computed once per message.
     """
     value = F.col(value_col)
-    parsed = messages.withColumn("_j", F.from_json(value, FEED_TYPED_DDL, _PARSE_OPTIONS))
-    j = F.col("_j")
-    sid_type = F.schema_of_variant(j["session_id"])
-    reason = (
-        F.when(value.isNull() | j.isNull(), F.lit("malformed"))
-         .when(j["_corrupt_record"].isNotNull(), _reject_reason(value))
-         .when(sid_type.isNull() | (sid_type != "STRING"), F.lit("missing_session"))
-         .when(j["audio_data"].isNull(), F.lit("missing_audio"))
-         .when(F.exists(j["audio_data"], lambda x: x.isNull()), F.lit("bad_sample"))
-    )
-    reasoned = parsed.withColumn("_reason", reason)
-    valid = F.col("_reason").isNull()
+    t, v = F.col("_t"), F.col("_v")
+    plain = F.coalesce((F.schema_of_variant(t["session_id"]) == "STRING")
+                       & ~F.exists(t["audio_data"], lambda x: x.isNull()), F.lit(False))
+    parsed = (messages.withColumn("_t", only_object(value, FEED_TYPED_DDL, _PARSE_OPTIONS)).withColumn("_plain", plain)
+              .withColumn("_v", F.when(~F.col("_plain"), only_object(value, FEED_MESSAGE_DDL, _PARSE_OPTIONS)))
+              .withColumn("_reason", F.when(~F.col("_plain"), _reject_reason(v))))
+    valid, is_plain = F.col("_reason").isNull(), F.col("_plain")
+    text = lambda field: F.when(is_plain, F.try_variant_get(t[field], "$", "string")).otherwise(
+        F.try_variant_get(v[field], "$", "string"))
     checked = F.struct(
         F.col("_reason").alias("reason"),
-        F.when(valid, F.variant_get(j["session_id"], "$", "string")).alias("session_id"),
-        F.when(valid, j["source"]).alias("source"),
-        F.when(valid, j["audio_data"]).alias("audio_data"),
+        F.when(valid, text("session_id")).alias("session_id"),
+        F.when(valid, text("source")).alias("source"),
+        F.when(valid, F.when(is_plain, t["audio_data"]).otherwise(
+            F.try_variant_get(v["audio_data"], "$", "array<smallint>"))).alias("audio_data"),
     )
-    return reasoned.withColumn(out, checked).drop("_j", "_reason")
+    return parsed.withColumn(out, checked).drop("_t", "_v", "_plain", "_reason")
 
 
 def _rows_where(df: DataFrame, keep: Column) -> DataFrame:

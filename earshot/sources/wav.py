@@ -93,7 +93,8 @@ def wav_info(contents: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                      bits_per_sample=None, n_samples=None) for b in batch]
         out = pd.DataFrame(rows, columns=_INFO_FIELDS)
         for c in ("sample_rate", "channels", "bits_per_sample"):
-            out[c] = pd.array(out[c], dtype="Int32")
+            fits = pd.to_numeric(out[c]).le(2**31 - 1)  # a corrupt header can hold more
+            out[c] = pd.array(out[c].where(fits, None), dtype="Int32")
         out["n_samples"] = pd.array(out["n_samples"], dtype="Int64")
         out["is_valid"] = out["is_valid"].astype(bool)
         yield out

@@ -113,22 +113,17 @@ def jobs_assemble(spark):
     return assemble_audio(read_table(spark, data_dir("odd"), "audio_chunks"))
 
 
-def test_flooded_windows_are_cut_into_bounded_pieces_that_rejoin(spark):
-    from earshot.operators.assemble import assemble_audio_pieces
-
-    chunks = read_table(spark, data_dir("odd"), "audio_chunks")
-    whole = assemble_audio(chunks)
-    same = assemble_audio_pieces(chunks, max_samples=1 << 20).drop("piece")
-    assert canon_rows(whole.collect()) == canon_rows(same.collect())
-    pieces = assemble_audio_pieces(chunks, max_samples=1000)
-    longest_chunk = chunks.agg(F.max(F.size("audio_data"))).first()[0]
-    assert pieces.agg(F.max("piece")).first()[0] > 0
-    assert pieces.filter(F.size("audio_data") > 1000 + longest_chunk).count() == 0
-    rejoined = pieces.groupBy("session_id", "window_start").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece", "audio_data"))),
-                              lambda p: p["audio_data"])).alias("audio_data"))
-    assert canon_rows(rejoined.collect()) == canon_rows(whole.select("session_id", "window_start",
-                                                                     "audio_data").collect())
+def test_flooded_windows_get_one_speech_call(spark):
+    """A window of 1.3 million samples gives the same text in screening as in transcription alone."""
+    from earshot.operators.backends import ChecksumSpeech
+    from earshot.operators.inference import transcribe_segments
+    from earshot.plans.screen import Services, transcripts_from_chunks
+
+    chunks = spark.range(320).select(
+        F.lit("s").alias("session_id"), F.lit("1").alias("source"), F.timestamp_millis(F.col("id")).alias("ts"),
+        F.col("id").alias("seq"), F.transform(F.sequence(F.lit(1), F.lit(4096)), lambda x: ((x * 7 + F.col("id")) % 999).cast("short")).alias("audio_data"))
+    alone = transcribe_segments(assemble_audio(chunks), ChecksumSpeech()).first()
+    assert transcripts_from_chunks(chunks, Services()).first().text == alone.text
 
 
 def test_screening_ignores_row_order_and_partitioning(spark):
