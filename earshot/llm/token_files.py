@@ -25,6 +25,7 @@ from earshot.llm.bpe import vocabulary_text
 from earshot.llm.common import slices
 
 CACHE_WORDS = 1_000_000
+FILE_SCHEMA = "doc_id long, ids array<int>, n_ids int, file_no int, start_in_file long"
 _LOADED: dict[str, "_Pieces"] = {}
 
 
@@ -36,11 +37,15 @@ class _Pieces:
     """
 
     def __init__(self, vocabulary: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        # A lower-cased run of letters is one word, so it needs neither normalising nor splitting.
+        self.tokenizer, self.letters = (Tokenizer.from_str(vocabulary) for _ in range(2))
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
@@ -50,9 +55,11 @@ class _Pieces:
         known, here = self.known, set().union(*cut)
         new = here - known.keys()
         closed = [p for p in new if p[-1:] in (".", ",") and p[:-1].isalpha()]
-        new = list((new.difference(closed) | {p[:-1] for p in closed} | {".", ","}) - known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[piece] = array("I", found.ids).tobytes()
+        new = (new.difference(closed) | {p[:-1] for p in closed} | {".", ","}) - known.keys()
+        words = [p for p in new if p.isalpha() and p.islower()]
+        for tokenizer, some in ((self.letters, words), (self.tokenizer, list(new.difference(words)))):
+            for piece, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[piece] = array("I", found.ids).tobytes()
         for p in closed:
             known[p] = known[p[:-1]] + known[p[-1]]
         last = array("I", [end]).tobytes()
@@ -78,7 +85,7 @@ def _pieces(vocabulary: str) -> _Pieces:
 def write_token_ids(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 2) -> None:
     """Encode every document, append ``end_id``, and write ORC files to ``path``, a new folder.
 
-    Columns: doc_id, ids array<int>, file_no, start_in_file (ids before the document in its file).
+    Columns: doc_id, ids array<int>, n_ids, file_no, start_in_file (ids before the document in its file).
     A null or empty text gives ``end_id`` alone.  Null ids come first; rows with equal ids are
     all kept, ordered by their text.
     """
@@ -92,20 +99,21 @@ def write_token_ids(docs: DataFrame, path: str, vocabulary: str | None = None, e
             flat = np.frombuffer(b"".join(packed), "<u4").astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                 pa.array(np.full(len(packed), file_no, np.int32)), pa.array(before + ends[:-1], pa.int64())],
-                names=["doc_id", "ids", "file_no", "start_in_file"])
+                 pa.array(np.diff(ends).astype(np.int32)), pa.array(np.full(len(packed), file_no, np.int32)),
+                 pa.array(before + ends[:-1], pa.int64())],
+                names=["doc_id", "ids", "n_ids", "file_no", "start_in_file"])
             before += int(ends[-1])
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(run, "doc_id long, ids array<int>, file_no int, start_in_file long")
+     .mapInArrow(run, FILE_SCHEMA)
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
      .option("orc.row.index.stride", "2000").option("compression", "zstd").orc(path))
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """Token ids from the files at ``path``; with ``doc_ids``, only stripes that may hold them are read."""
-    files = spark.read.schema("doc_id long, ids array<int>, file_no int, start_in_file long").orc(path)
+    files = spark.read.schema(FILE_SCHEMA).orc(path)
     return files if doc_ids is None else files.filter(F.col("doc_id").isin(doc_ids))
 
 
@@ -126,8 +134,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                  batch.column(2), batch.column(3)],
                 names=["doc_id", "n_tokens", "ids_crc32", "file_no", "start_in_file"])
 
-    docs = files.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, file_no int, start_in_file long")
-    sizes = files.groupBy("file_no").agg(F.sum(F.size("ids")).alias("size"))
+    docs = files.drop("n_ids").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, file_no int, start_in_file long")
+    sizes = files.groupBy("file_no").agg(F.sum("n_ids").alias("size"))
     # One row per file, so the running total over all files is small.
     before = F.coalesce(F.sum("size").over(Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (docs.join(sizes.select("file_no", before.alias("before")), "file_no")
