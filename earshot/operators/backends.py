@@ -15,11 +15,9 @@ that load a model once per executor process.
 from __future__ import annotations
 
 import json
-import os
 import threading
 import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -257,12 +255,11 @@ class KeywordFactChecker:
         return call
 
 
-class FolderAlerts:
-    """Alert endpoint that appends each payload to a per-task file in ``folder``; answers 200."""
+class OfflineAlerts:
+    """Alert endpoint of dry runs: accepts every payload with status 200 and sends nothing."""
     stage = "alert"
 
-    def __init__(self, folder: str, calls=None):
-        self.folder = folder
+    def __init__(self, calls=None):
         self.calls = calls
 
     def encode(self, payload: Column) -> Column:
@@ -270,18 +267,12 @@ class FolderAlerts:
         return payload
 
     def connect(self):
-        """Open this task\'s client: a callable ``request -> (status, body)``."""
-        folder = self.folder.removeprefix("file:")
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"alerts-{uuid.uuid4().hex}.jsonl")
-        lock = threading.Lock()
+        """Open this task's client: a callable ``request -> (status, body)``."""
         calls = self.calls
 
         def call(payload: str) -> tuple[int, str]:
             if calls is not None:
                 calls.add(1)
-            with lock, open(path, "a", encoding="utf-8") as fh:
-                fh.write(payload.replace("\n", "\\n") + "\n")
             return 200, ""
 
         return call
@@ -332,44 +323,27 @@ class ModelBackend:
         return call
 
 
-class SpectralSpeechModel:
-    """A small speech model that runs on the executors.
+class FrameSpeechModel:
+    """A linear speech model: every frame of samples is the token with the greatest score.
 
-    It maps each voiced 32 ms frame to a word by its dominant frequency band,
-    and merges runs of equal words: a deterministic, data-dependent stand-in
-    for an acoustic model, with the interface a real one would have.
+    A token scores ``bias + weights . frame`` over 16-bit samples; the
+    smallest token wins a tie.  The last frame is filled up with silence.
+    Neighbouring frames with the same word say it once, and a token without a
+    word is silence.
     """
 
-    def __init__(self, rate: int = 16000, frame: int = 512, bands: int = 17, vad_rms: float = 0.01):
-        self.rate, self.frame, self.bands, self.vad_rms = rate, frame, bands, vad_rms
-        edges = np.geomspace(80.0, rate / 2, bands + 1)
-        freqs = np.fft.rfftfreq(frame, 1.0 / rate)
-        self.band_of_bin = np.clip(np.searchsorted(edges, freqs) - 1, 0, bands - 1)
+    def __init__(self, words: list[str | None], bias: list[int], weights: list[list[int]]):
+        self.words = words
+        self.bias = np.asarray(bias, dtype=np.float64)
+        self.weights = np.asarray(weights, dtype=np.float64)
 
     def predict(self, samples) -> str:
-        """Words for one segment of float samples: one per run of voiced frames in the same band."""
-        x = np.asarray(samples, dtype=np.float32)
-        n = x.size // self.frame
-        if n == 0:
-            return ""
-        frames = x[: n * self.frame].reshape(n, self.frame)
-        rms = np.sqrt((frames ** 2).mean(axis=1))
-        power = np.abs(np.fft.rfft(frames * np.hanning(self.frame), axis=1)) ** 2
-        energy = np.zeros((n, self.bands))
-        for b in range(self.bands):
-            energy[:, b] = power[:, self.band_of_bin == b].sum(axis=1)
-        words, last = [], None
-        for voiced, band in zip(rms >= self.vad_rms, energy.argmax(axis=1)):
-            word = f"w{band:02d}" if voiced else None
-            if word is not None and word != last:
-                words.append(word)
-            last = word
-        return " ".join(words)
-
-
-def spectral_speech_model() -> SpectralSpeechModel:
-    """Loader of the executor-side speech model (picklable, so it can ship with a backend)."""
-    return SpectralSpeechModel()
+        """The words of one segment of float samples, joined by spaces."""
+        x = np.rint(np.asarray(samples, dtype=np.float64) * 32768.0)
+        frame = self.weights.shape[1]
+        x = np.pad(x, (0, -x.size % frame)).reshape(-1, frame)
+        said = [self.words[t] for t in (x @ self.weights.T + self.bias).argmax(axis=1)]
+        return " ".join(w for w, before in zip(said, [None, *said]) if w is not None and w != before)
 
 
 class OfflineTransport:

@@ -8,6 +8,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,22 @@ from earshot.operators import inference as inf
 from earshot.operators.assemble import assemble_audio as _assemble
 from earshot.operators.backends import (
     ChecksumSpeech,
-    FolderAlerts,
+    FrameSpeechModel,
     HttpClassifier,
     HttpFactChecker,
     HttpSpeech,
     KeywordClassifier,
     KeywordFactChecker,
     ModelBackend,
+    OfflineAlerts,
     OfflineTransport,
-    spectral_speech_model,
 )
 from earshot.operators.claim_model import apply_claim_model, fit_claim_model, label_sample
 from earshot.operators.enrich import enrich_concurrent as _enrich
 from earshot.operators.stitch import stitch_transcripts as _stitch
 from earshot.plans.screen import Services, screen_claims as _screen, screen_transcripts
 from earshot.sinks.alerts import send_alerts
-from earshot.sinks.feed import chunk_messages, write_feed
+from earshot.sinks.feed import chunk_messages, read_feed, write_feed
 from earshot.sinks.jdbc import RESULTS_TABLE, append_jdbc, jdbc_rows, read_jdbc
 from earshot.sinks.logs import confirmed_lines, prediction_lines, write_lines
 from earshot.sinks.results import confirmed_deliveries, merge_results
@@ -113,10 +115,20 @@ def transcribe_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transcribe_segments_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Segments transcribed by a speech model held on the executors."""
+    """Segments transcribed on the executors by the newest version in the folder's model table."""
     segments = _assemble(_chunks(spark, folder)).drop("n_chunks")
-    backend = ModelBackend("speech", spectral_speech_model, key="spectral-speech")
-    return inf.transcribe_segments(segments, backend)
+    model = load_speech_model(read_table(spark, folder, "speech_models"))
+    return inf.transcribe_segments(segments, ModelBackend("speech", lambda: model, key=f"speech-{uuid.uuid4().hex}"))
+
+
+def load_speech_model(versions: DataFrame, max_tokens: int = 100_000) -> FrameSpeechModel:
+    """The newest version of a speech model; one with over ``max_tokens`` tokens is refused, as too big to ship."""
+    newest = versions.agg(F.max("version")).first()[0]
+    rows = (versions.filter(F.col("version") == F.lit(newest)).dropDuplicates(["token"])
+                    .orderBy("token").limit(max_tokens + 1).collect())
+    if not 0 < len(rows) <= max_tokens:
+        raise ValueError(f"speech model version {newest} has no tokens or more than {max_tokens}")
+    return FrameSpeechModel([r.word for r in rows], [r.bias for r in rows], [r.weights for r in rows])
 
 
 def classify_transcripts(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,9 +256,9 @@ def dedupe_feed_replays(spark: SparkSession, folder: str) -> DataFrame:
 def screen_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the raw feed: quarantine bad messages, screen valid chunks, write confirmed rows."""
     out = work_path(spark, "feed-backfill")
-    messages = _messages(spark, folder)
-    feeds.quarantine_feed_rejects(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    chunks = feeds.parse_chunk_feed(messages)
+    feeds.write_checked(_messages(spark, folder), f"{out}/checked")
+    chunks, rejects = feeds.read_checked(spark, f"{out}/checked")
+    rejects.dropDuplicates(feeds.POSITION).write.mode("overwrite").parquet(f"{out}/quarantine")
     confirmed = _screen(chunks, order=feeds.FEED_ORDER)
     confirmed.write.mode("overwrite").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
@@ -256,7 +268,7 @@ def sink_chunk_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk archive published as a keyed JSON feed folder, read back."""
     out = work_path(spark, "chunk-feed")
     write_feed(chunk_messages(_chunks(spark, folder)), out)
-    return spark.read.parquet(out)
+    return read_feed(spark, out)
 
 
 # ------------------------------------------------------------ recordings and blobs
@@ -282,7 +294,7 @@ def replay_recordings_to_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A WAV archive published as a keyed JSON feed folder, read back."""
     out = work_path(spark, "recordings-feed")
     write_feed(chunk_messages(_wav_chunks(read_table(spark, folder, "recordings"))), out)
-    return spark.read.parquet(out)
+    return read_feed(spark, out)
 
 
 def decode_pcm_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +348,7 @@ def sink_jdbc_confirmed(spark: SparkSession, folder: str, url: str | None = None
 def sink_alert_events(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per delivered confirmed claim, with its delivery status, read back."""
     out = work_path(spark, "alerts")
-    sent = send_alerts(read_table(spark, folder, "screen_results"), FolderAlerts(f"{out}/endpoint"))
+    sent = send_alerts(read_table(spark, folder, "screen_results"), OfflineAlerts())
     sent.write.mode("overwrite").parquet(f"{out}/deliveries")
     return spark.read.parquet(f"{out}/deliveries")
 

@@ -239,6 +239,17 @@ SELECT batch_id, count(*)::BIGINT AS deliveries,
 FROM (SELECT batch_id, (epoch_us(emitted_at) - epoch_us(window_end)) / 1000000.0 AS d FROM screen_results)
 GROUP BY batch_id"""
 
+CLAIM_SPREAD_SQL = """
+WITH airings AS (
+  SELECT session_id, window_start, arg_max(struct_pack(s := fact_source, t := text), batch_id) AS r
+  FROM screen_results WHERE confirmed GROUP BY ALL)
+SELECT r.s AS fact_source, count(*) AS n_airings, count(DISTINCT session_id) AS n_sessions,
+       min(window_start) AS first_heard, max(window_start) AS last_heard,
+       first(session_id ORDER BY window_start, session_id) AS first_session_id,
+       first(r.t ORDER BY window_start, session_id) AS first_text
+FROM airings WHERE r.s IS NOT NULL GROUP BY r.s
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
@@ -266,6 +277,7 @@ REFERENCE_SQL: dict[str, str] = {
     "sink_confirmed_log": CONFIRMED_LOG_LINES_SQL,
     "sink_jdbc_confirmed": JDBC_RESULT_ROWS_SQL,
     "upsert_confirmed_results": LATEST_CONFIRMED_RESULTS_SQL,
+    "trace_claim_spread": CLAIM_SPREAD_SQL,
     "service_call_stats": SERVICE_CALL_STATS_SQL,
     "retry_outcomes": RETRY_OUTCOMES_SQL,
     "replay_divergence": REPLAY_DIVERGENCE_SQL,

@@ -75,6 +75,23 @@ PCM_BLOBS = T.StructType([
     T.StructField("pcm", T.BinaryType()),
 ])
 
+# When each feed message first reached the job, one row per log position.
+FEED_ARRIVALS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+# Versions of a linear speech model, one row per version and token; no word means silence.
+SPEECH_MODELS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("token", T.LongType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("bias", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.ShortType())),
+])
+
 TABLES = {
     "feed_records": FEED_RECORDS,
     "audio_chunks": AUDIO_CHUNKS,
@@ -83,6 +100,8 @@ TABLES = {
     "screen_results": SCREEN_RESULTS,
     "recordings": RECORDINGS,
     "pcm_blobs": PCM_BLOBS,
+    "feed_arrivals": FEED_ARRIVALS,
+    "speech_models": SPEECH_MODELS,
 }
 
 # A service reply attached to a row by the enrichment operator.

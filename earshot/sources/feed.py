@@ -26,6 +26,10 @@ POSITION = ["topic", "partition", "offset"]
 FEED_ORDER = ("ts", "seq", "topic", "partition")
 
 
+CHECKED_DDL = ("topic STRING, partition INT, seq BIGINT, ts TIMESTAMP, session_id STRING, source STRING, "
+               "audio_data ARRAY<SMALLINT>, value STRING, reason STRING, valid BOOLEAN")
+
+
 def read_kafka_feed(spark: SparkSession, servers: str, topics: Sequence[str] | str, *,
                     starting_offsets: str = "latest",
                     max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -146,6 +150,24 @@ def parse_chunk_feed(messages: DataFrame, *, on_error: str = "route") -> DataFra
     )
 
 
+def write_checked(messages: DataFrame, path: str) -> None:
+    """Parse each message once and store the outcome, valid and rejected messages in folders of their own."""
+    m, valid = F.col("_m"), F.col("_m.reason").isNull()
+    (check_messages(messages)
+        .select("topic", "partition", "seq", "ts", m["session_id"].alias("session_id"), m["source"].alias("source"),
+                m["audio_data"].alias("audio_data"), F.when(~valid, F.col("value")).alias("value"),
+                m["reason"].alias("reason"), valid.alias("valid"))
+        .write.mode("overwrite").partitionBy("valid").parquet(path))
+
+
+def read_checked(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """What ``write_checked`` stored, as ``parse_chunk_feed`` and ``feed_rejects`` return it."""
+    checked = spark.read.schema(CHECKED_DDL).parquet(path)
+    chunks = checked.filter("valid").select("topic", "partition", "seq", "ts", "session_id", "source", "audio_data")
+    rejects = checked.filter("NOT valid").select("topic", "partition", F.col("seq").alias("offset"), "value", "reason")
+    return chunks, rejects
+
+
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, repeats kept: topic, partition, offset, value, reason."""
     checked = check_messages(messages)

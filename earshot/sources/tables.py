@@ -12,6 +12,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _landing(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (``<folder>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
@@ -27,4 +31,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
+    return reader.parquet(_landing(folder, name))
+
+
+def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Everything ``stream_table`` reads for table ``name``, as a batch."""
+    return spark.read.schema(TABLES[name]).parquet(_landing(folder, name))

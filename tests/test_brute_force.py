@@ -135,7 +135,8 @@ def test_speech_model_is_deterministic_and_speaks_words(spark):
     b = jobs.transcribe_segments_model(spark, SF)
     assert canon_rows(a.collect()) == canon_rows(b.collect())
     assert a.count() == jobs.assemble_audio(spark, SF).count()
-    assert a.filter(~F.col("text").rlike(r"^(w\d\d( w\d\d)*)?$")).count() == 0
+    words = {r.word for r in read_table(spark, SF, "speech_models").select("word").collect()}
+    assert {w for r in a.collect() for w in r.text.split()} <= words
     assert a.filter(F.col("text") != "").count() > 0
 
 

@@ -8,9 +8,10 @@ from earshot.config import work_path
 from earshot.schemas import FEED_CHUNKS
 from earshot.plans import jobs
 from earshot.plans.screen import Services, transcripts_from_chunks
-from earshot.sources.tables import read_table, stream_table
+from earshot.sources.tables import read_landing, read_table, stream_table
 from earshot.streaming import jobs as sjobs
-from earshot.streaming.control import request_flush
+from earshot.streaming.control import drop_markers, request_flush
+from earshot.streaming.feed import late_chunks
 from tests.conftest import canon_rows, data_dir
 
 
@@ -83,24 +84,19 @@ def test_ingest_writes_each_position_once_across_restarts(spark):
     assert chunks.count() == want.count()
 
 
-def test_late_chunks_are_reported(spark):
-    folder = data_dir("sf0.001")
-    feed = read_table(spark, folder, "feed_records")
-    cut = feed.agg(F.max("timestamp").alias("m")).first().m
-    landing = work_path(spark, "late-landing")
-    base = work_path(spark, "late-test")
-    newest = feed.filter(F.col("timestamp") == F.lit(cut))
-    land(feed.exceptAll(newest).filter(F.col("timestamp") > F.lit(cut) - F.expr("INTERVAL 1 HOUR"))
-         .unionByName(newest), landing, "00")
-    # Everything older than an hour arrives afterwards, behind the watermark.
-    land(feed.filter(F.col("timestamp") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR")), landing, "01")
-    sjobs.late_chunk_report(spark, stream_table(spark, landing, "feed_records", max_files_per_trigger=1),
-                            f"{base}/out", f"{base}/ck")
-    late = sjobs.read_batches(spark, f"{base}/out/late")
-    valid_old = jobs.parse_chunk_feed(spark, folder).filter(
-        F.col("ts") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR")).count()
-    assert late.count() == valid_old > 0
-    assert late.filter(F.col("batch_id") != 1).count() == 0
+def test_late_chunks_are_exactly_those_outside_every_window(spark):
+    landing, base = work_path(spark, "late-landing"), work_path(spark, "late-test")
+    # Made-up chunks, one per micro-batch: second 1 still finds its window, seconds 2 and 16 come too late.
+    for i, second in enumerate([0, 21, 1, 22, 2, 16]):
+        value = '{"source":"x","session_id":"s","audio_data":[%d]}' % i
+        land(spark.sql(f"""SELECT CAST('s' AS BINARY) key, CAST('{value}' AS BINARY) value, 'audio-feed' topic,
+                           0 partition, {i}L offset, timestamp_seconds({second}) timestamp, 0 timestampType"""),
+             landing, f"{i:02d}")
+    late = late_chunks(spark, stream_table(spark, landing, "feed_records", max_files_per_trigger=1),
+                             read_landing(spark, landing, "feed_records"), f"{base}/out", f"{base}/ck").collect()
+    kept = drop_markers(spark.read.parquet(f"{base}/out/windows")).select(F.inline("kept")).collect()
+    assert sorted([r.seq for r in late] + [r.seq for r in kept]) == [0, 1, 2, 3, 4, 5]
+    assert {r.seq for r in late} == {4, 5}
 
 
 def test_standing_job_sinks_read_back(spark):
@@ -111,11 +107,8 @@ def test_standing_job_sinks_read_back(spark):
                                     db_properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     request_flush(spark, f"{base}/control", FEED_CHUNKS, "ts")
     queries = sjobs.screen_feed_stream(spark, settings, f"{base}/out", f"{base}/ck",
-                                       control_dir=f"{base}/control", report_late=True)
-    assert len(queries) == 3
-    marks = spark.read.parquet(f"{base}/out/late-report/watermarks/batch=*")
-    assert marks.count() >= 1
-    assert sjobs.read_late(spark, f"{base}/out/late-report").count() == 0  # one batch: nothing late
+                                       control_dir=f"{base}/control")
+    assert len(queries) == 2
     confirmed = sjobs.read_screened(spark, f"{base}/out")
     n = confirmed.count()
     assert n == jobs.screen_feed_backfill(spark, folder).count() > 0
@@ -212,26 +205,3 @@ def test_chained_windows_golden_case_with_a_late_row(spark):
     assert emitted() == [("s", 0, "AB C D"), ("s", 20, "E")]
     dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
     assert dropped == 1
-
-
-def test_late_report_survives_a_restart(spark):
-    folder = data_dir("sf0.001")
-    feed = read_table(spark, folder, "feed_records")
-    cut = feed.agg(F.max("timestamp").alias("m")).first().m
-    newest = feed.filter(F.col("timestamp") > F.lit(cut) - F.expr("INTERVAL 1 HOUR"))
-    older = feed.filter(F.col("timestamp") <= F.lit(cut) - F.expr("INTERVAL 1 HOUR"))
-
-    def report(parts, restart_after):
-        landing = work_path(spark, "late-restart-landing")
-        base = work_path(spark, "late-restart")
-        for i, part in enumerate(parts):
-            land(part, landing, f"{i:02d}")
-            if i == restart_after or i == len(parts) - 1:
-                records = stream_table(spark, landing, "feed_records", max_files_per_trigger=1)
-                sjobs.late_chunk_report(spark, records, f"{base}/out", f"{base}/ck")
-        return sorted((r.topic, r.partition, r.seq) for r in sjobs.read_late(spark, f"{base}/out").collect())
-
-    parts = [newest, older.filter("partition % 2 = 0"), older.filter("partition % 2 = 1")]
-    once = report(parts, restart_after=len(parts) - 1)
-    restarted = report(parts, restart_after=0)
-    assert once == restarted and len(once) > 0
