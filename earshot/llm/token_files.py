@@ -9,6 +9,7 @@ doc_id range of every few thousand rows and Bloom filters answer whether an id c
 from __future__ import annotations
 
 import hashlib
+import re
 import unicodedata
 import zlib
 from array import array
@@ -26,14 +27,18 @@ from earshot.llm.common import slices
 
 CACHE_WORDS = 1_000_000
 FILE_SCHEMA = "doc_id long, ids array<int>, n_ids int, file_no int, start_in_file long"
+# A full stop or comma between a letter and a space, where the vocabulary always splits.
+CLOSED = re.compile(r"(?<=[^\W\d_])([.,])(?= )")
+# One that follows another sign, with which the vocabulary may merge it.
+MERGED = re.compile(r"[.,](?= )(?<=[^\w\s].|_.)")
 _LOADED: dict[str, "_Pieces"] = {}
 
 
 class _Pieces:
     """Packed ids of white-space-free pieces, encoded by the tokenizers library in batches.
 
-    Most new pieces differ from known ones only in case or in a closing full stop or comma, which
-    are tokens of their own.  Lower-casing first and cutting those off saves most library calls.
+    Most pieces differ from known ones only in case or in a closing full stop or comma, which are
+    tokens of their own.  Lower-casing first and cutting those off saves most library calls.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -49,24 +54,24 @@ class _Pieces:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
-        cut = [plain(t).replace("\n", " ").split(" ") for t in texts]
+        cut = [apart(plain(t).replace("\n", " ")).split(" ") for t in texts]
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        known, here = self.known, set().union(*cut)
-        new = here - known.keys()
-        closed = [p for p in new if p[-1:] in (".", ",") and p[:-1].isalpha()]
-        new = (new.difference(closed) | {p[:-1] for p in closed} | {".", ","}) - known.keys()
+        known = self.known
+        new = set().union(*cut).difference(known)
         words = [p for p in new if p.isalpha() and p.islower()]
         for tokenizer, some in ((self.letters, words), (self.tokenizer, list(new.difference(words)))):
             for piece, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[piece] = array("I", found.ids).tobytes()
-        for p in closed:
-            known[p] = known[p[:-1]] + known[p[-1]]
         last = array("I", [end]).tobytes()
-        packed = [b"".join(map(known.__getitem__, pieces)) + last for pieces in cut]
-        for p in closed:
-            del known[p]
-        return packed
+        return [b"".join(map(known.__getitem__, pieces)) + last for pieces in cut]
+
+
+def apart(text: str) -> str:
+    """The text with a space before each full stop or comma that closes a word."""
+    if MERGED.search(text):
+        return CLOSED.sub(r" \1", text)
+    return text.replace(", ", " , ").replace(". ", " . ")
 
 
 def plain(text: str) -> str:

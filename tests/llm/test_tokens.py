@@ -75,3 +75,19 @@ def test_no_documents(spark, tmp_path):
     assert bpe.encode_digests(none).count() == 0
     token_files.write_token_ids(none, str(tmp_path / "none"))
     assert token_files.token_index(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_words_with_closing_signs_are_encoded_like_the_whole_text():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from earshot.llm.bpe import vocabulary_text
+    from earshot.llm.token_files import _Pieces
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", "a, b. c", "a., b", "x_, y", "3, 4. 5", "(a), b", "é, ². é, z", "it's, don't. ", "a.\nb,\nc.",
+             " , . ,, .. ", "一, Ⅷ. x", "A, B\t, c.\t d"]
+    want = [whole.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    got = [list(memoryview(ids).cast("I")) for ids in _Pieces(vocabulary_text(None)).encode(texts, 2)]
+    assert got == want
