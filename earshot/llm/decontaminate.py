@@ -9,6 +9,8 @@ shares at least one key, and the exact edit distance decides.
 
 Windows are only taken where a document has word triples of some item.  That loses nothing: up to
 a fifth of an item's words may be changed, which leaves more than a third of its triples whole.
+Each of those triples also tells where the item would start, and a window is taken at every such
+start, whatever stands before it.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from earshot.llm.toxicity import BREAKS
 MIN_WORDS = 8  # shorter items are everyday phrases and never count as leaks
 EDITS = 0.2  # words of an item that may be inserted, deleted or replaced
 WALKS, SAMPLES, PLACES = 5, 8, 5
-FILTER_BITS = 22
-SLACK = 3  # words before and after a window that the exact comparison may use
+LEAST_BITS, MOST_BITS = 22, 28  # size of a filter; a full one costs time, not results
+BLOCK = 20_000  # windows held at once
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +58,36 @@ def window_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit per hash bucket that holds any of the 64-bit values in column ``key``.
+    """Bits, 64 to a number, that tell which 64-bit values column ``key`` may hold.
 
-    At most 2**22 bucket numbers reach the driver, however many keys there are.
+    Two bits stand for each value.  There are at least 32 bits a value, up to 2**28 (32 MB) in all.
     """
-    buckets = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("bucket")).distinct()
-    seen = np.zeros(1 << FILTER_BITS, bool)
-    seen[buckets.toArrow()["bucket"].to_numpy()] = True
+    bits = min(max(LEAST_BITS, keys.count().bit_length() + 5), MOST_BITS)
+    buckets = keys.select(F.explode(F.array("key", F.shiftleft("key", 32))).alias("part")).select(
+        F.shiftrightunsigned("part", 64 - bits).alias("bucket"))
+    table = buckets.groupBy(F.shiftright("bucket", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bucket & 63 as int)))").alias("bits")).toArrow()
+    seen = np.zeros(1 << (bits - 6), np.uint64)
+    seen[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return seen
 
 
 def passes(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    return seen[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+    """Which values the filter may hold; it never misses one that it does."""
+    found, shift = np.ones(keys.shape, bool), np.uint64(59 - len(seen).bit_length())
+    for part in (keys, keys << np.uint64(32)):
+        bucket = part >> shift
+        found &= (seen[(bucket >> np.uint64(6)).astype(np.int64)] >> (bucket & np.uint64(63))) & np.uint64(1) > 0
+    return found
+
+
+def placed(triples: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    """Hashes of word triples together with their places in an item."""
+    return grams.mix(triples + np.asarray(place).astype(np.uint64))
 
 
 def item_keys(items: DataFrame) -> DataFrame:
-    """Each item's keys, word triples (as ``gram`` rows) and words."""
+    """Each item's words with its keys, its word triples and its triples with their places, told apart by ``kind``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, at = tokens(batch.column(1))
@@ -80,14 +96,15 @@ def item_keys(items: DataFrame) -> DataFrame:
                 a, n = at[row], int(at[row + 1] - at[row])
                 keys = window_keys(words, np.array([a]), n)[0]
                 own = triples[from_[row]:from_[row + 1]]
-                both = np.concatenate([keys, own]).astype(np.int64)
+                every = np.concatenate([keys, own, placed(own, np.arange(len(own)))]).astype(np.int64)
+                kind = np.repeat(["key", "triple", "placed"], [len(keys), len(own), len(own)])
                 yield pa.RecordBatch.from_pydict({
-                    "item_id": pa.repeat(batch.column(0)[int(row)], len(both)), "key": pa.array(both),
-                    "is_gram": np.arange(len(both)) >= len(keys), "n_words": np.full(len(both), n, np.int32),
-                    "item_words": pa.repeat(pa.scalar(words[a:a + n].tobytes(), pa.binary()), len(both))})
+                    "item_id": pa.repeat(batch.column(0)[int(row)], len(every)), "key": pa.array(every),
+                    "kind": pa.array(kind.tolist()), "n_words": np.full(len(every), n, np.int32),
+                    "item_words": pa.repeat(pa.scalar(words[a:a + n].tobytes(), pa.binary()), len(every))})
 
     return items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
-        run, "item_id long, key long, is_gram boolean, n_words int, item_words binary")
+        run, "item_id long, key long, kind string, n_words int, item_words binary")
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -107,13 +124,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     are treated as one document or item.
     """
     keys = saved(item_keys(items), "benchmark-keys")
-    grams_seen, keys_seen = key_filter(keys.filter("is_gram")), key_filter(keys.filter("not is_gram"))
+    filters = [key_filter(keys.filter(F.col("kind") == kind)) for kind in ("triple", "placed", "key")]
     lengths = np.array(sorted(r.n_words for r in keys.select("n_words").distinct().collect()))
-    shared = docs.sparkSession.sparkContext.broadcast((grams_seen, keys_seen, lengths))
+    shared = docs.sparkSession.sparkContext.broadcast((*filters, lengths))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_grams, in_keys, sizes = shared.value
-        width = int(sizes.max(initial=0)) + 2 * SLACK
+        in_triples, in_placed, in_keys, sizes = shared.value
+        # The exact comparison needs the words that insertions may have pushed out of the window.
+        slack = (EDITS * sizes).astype(int)
+        most = int(slack.max(initial=0))
+        width = int(sizes.max(initial=0)) + 2 * most
 
         def keyed(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
             owner, region, first, last, enough = (np.concatenate(x) for x in zip(*parts))
@@ -121,11 +141,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 chosen = np.flatnonzero(enough[:, k])
                 if not len(chosen):
                     continue
-                found = window_keys(region.ravel(), chosen * width + SLACK, int(length))
+                found = window_keys(region.ravel(), chosen * width + most, int(length))
                 which, sample = np.nonzero(passes(found, in_keys))
                 if len(which):
                     rows = chosen[which]
-                    texts = [region[r, first[r]:min(last[r], length + 2 * SLACK)].tobytes() for r in rows]
+                    begin, end = np.maximum(first[rows], most - slack[k]), np.minimum(last[rows], most + length + slack[k])
+                    texts = [region[r, a:b].tobytes() for r, a, b in zip(rows, begin, end)]
                     yield pa.RecordBatch.from_arrays([pa.array(owner[rows]), pa.array(found[which, sample].astype(np.int64)),
                                                       pa.array(texts, pa.binary())], names=["doc_id", "key", "text_words"])
 
@@ -135,39 +156,43 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             triples, from_ = grams.ngrams(words, at, 3)
             row = np.repeat(np.arange(batch.num_rows), np.diff(from_))
             place = np.arange(len(triples)) + (at[:-1] - from_[:-1])[row]  # first word of each triple
-            # A triple equal to the one before it, as in stuttering text, says nothing new.
-            hit = passes(triples, in_grams)
-            hit[1:] &= (triples[1:] != triples[:-1]) | (row[1:] != row[:-1])
+            hit = passes(triples, in_triples)
             is_hit = np.zeros(len(words), bool)
             is_hit[place[hit]] = True
             hits = np.concatenate([[0], np.cumsum(is_hit)])
-            # An item begins at the first triple of a run of hits, or shortly before it if its first words changed.
-            heads = np.flatnonzero(is_hit & ~np.concatenate([[False], is_hit[:-1]]))
-            heads = np.unique((heads[:, None] - np.arange(4)).ravel())
-            heads = heads[heads >= 0]
-            doc = np.searchsorted(at, heads, "right") - 1
-            last = heads[:, None] + sizes
-            within = np.minimum(last, at[doc + 1][:, None])
-            enough = hits[within] - hits[heads][:, None] >= np.maximum(1, (1 - 3 * EDITS) * sizes - 3)
-            enough &= last <= at[doc + 1][:, None] + SLACK
-            some = enough.any(axis=1)
-            heads, doc, enough = heads[some], doc[some], enough[some]
-            if len(heads):
-                columns = heads[:, None] - SLACK + np.arange(width)
-                inside = (columns >= at[doc][:, None]) & (columns < at[doc + 1][:, None])
-                region = np.where(inside, words[np.clip(columns, 0, len(words) - 1)], np.uint64(0))
-                first = inside.argmax(axis=1)
-                waiting.append((batch.column(0).to_numpy(zero_copy_only=False)[doc], region, first, first + inside.sum(axis=1), enough))
-                count += len(heads)
-            if count > 20_000:
-                yield from keyed(waiting)
-                waiting, count = [], 0
+            # A triple equal to the one before it, as in stuttering text, tells no new start.
+            hit[1:] &= (triples[1:] != triples[:-1]) | (row[1:] != row[:-1])
+            triples, place, begin = triples[hit], place[hit], at[row[hit]]
+            heads = [np.zeros(0, np.int64)]
+            for k in range(int(sizes.max(initial=2)) - 2 if len(triples) else 0):
+                opens = passes(placed(triples, k), in_placed)
+                heads.append(np.maximum(place[opens] - k, begin[opens]))
+            every = np.unique(np.concatenate(heads))
+            for k in range(0, len(every), BLOCK):
+                heads = every[k:k + BLOCK]
+                doc = np.searchsorted(at, heads, "right") - 1
+                last = heads[:, None] + sizes
+                within = np.minimum(last, at[doc + 1][:, None])
+                enough = hits[within] - hits[heads][:, None] >= np.maximum(1, (1 - 3 * EDITS) * sizes - 3)
+                enough &= last <= at[doc + 1][:, None] + slack
+                some = enough.any(axis=1)
+                heads, doc, enough = heads[some], doc[some], enough[some]
+                if len(heads):
+                    columns = heads[:, None] - most + np.arange(width)
+                    inside = (columns >= at[doc][:, None]) & (columns < at[doc + 1][:, None])
+                    region = np.where(inside, words[np.clip(columns, 0, len(words) - 1)], np.uint64(0))
+                    first = inside.argmax(axis=1)
+                    waiting.append((batch.column(0).to_numpy(zero_copy_only=False)[doc], region, first, first + inside.sum(axis=1), enough))
+                    count += len(heads)
+                if count > BLOCK:
+                    yield from keyed(waiting)
+                    waiting, count = [], 0
         if waiting:
             yield from keyed(waiting)
 
     candidates = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
                   .mapInArrow(windows, "doc_id long, key long, text_words binary")
-                  .join(keys.filter("not is_gram").drop("is_gram"), "key")
+                  .join(keys.filter("kind = 'key'").drop("kind"), "key")
                   .groupBy("doc_id", "item_id", "text_words").agg(F.first("item_words").alias("item_words")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,6 +39,25 @@ def test_leaks_are_found_after_edits_and_nothing_else(spark):
     assert find_leaks(spark.createDataFrame(docs[:9], "doc_id long, text string"), none).count() == 0
 
 
+def test_leaks_are_found_behind_words_of_other_items(spark):
+    rng = random.Random(6)
+    items = [(i, prose(rng, rng.randint(20, 40))) for i in range(60)] + [(60, "so " * 30)]
+    # Another item leads into the first words of each, so shared triples start long before the passage.
+    leads = [(100 + i, f"{prose(rng, 20)} {' '.join(text.split()[:4])}") for i, text in items]
+    docs = [(i, " ".join(lead.split()[9:20] + text.split())) for (i, text), (_, lead) in zip(items, leads)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items + leads, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(i, i, 0) for i, _ in items}
+
+
+def test_inserted_words_count_as_edits(spark):
+    words = prose(random.Random(7), 50).split()
+    text = " ".join(w if k % 7 else f"{w} added" for k, w in enumerate(words[:-1])) + " " + words[-1]
+    found = find_leaks(spark.createDataFrame([(1, f"so it begins {text} and ends")], "doc_id long, text string"),
+                       spark.createDataFrame([(2, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.n_words, r.edits) for r in found] == [(1, 2, 50, 7)]
+
+
 def test_every_notice_is_named_and_prose_is_not(spark):
     rng = random.Random(4)
     docs, want = [(-1, None), (-2, ""), (-3, prose(rng, 400)), (-4, "License"), (-5, "licensed under the sun")], set()
