@@ -20,8 +20,10 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9
 CARD = r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ -]?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ -]\d{2,4}){2,4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
-PASSWORD = r"(?<![A-Za-z])(?:password|passwd|secret|token|api_key)[=:][^\s\"',;]{6,}"
-KEY = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})(?![A-Za-z0-9])"
+KEY = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})(?![A-Za-z0-9])"
+# Keys and addresses after such a name keep their own kind.  A bare word after a colon and a space is prose ("the secret: nobody knows").
+PASSWORD = (r"(?<![A-Za-z])(?i:password|passwd|secret|token|api_key)[\"']?[ \t]*(?:=[ \t]*|:(?:[ \t]+(?!\p{L}+[.!?)]*(?:[\s,;]|$)))?)[\"']?"
+            rf"(?!(?:{KEY}|{EMAIL})(?:[\s\"',;]|$))[^\s\"',;]{{6,}}")
 MALE = r"Mr\.?|Herr|Señor|Monsieur|г-н"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Madame|г-жа"
 NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
@@ -99,7 +101,7 @@ def stand_in(key: str, attempt: Column) -> Column:
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?!\d))?", 0)
     phone = F.concat(country, _scramble(F.expr("substring(value, length(regexp_extract(value, '^([+][0-9]{1,3}(?![0-9]))?', 0)) + 1)"), stream, "23456789"))
     secret = (F.when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _scramble(F.substring(value, 5, 16), stream)))
-              .when(value.rlike("^[0-9a-f]+$"), _scramble(value, stream, small="abcdef"))
+              .when(value.rlike("^[0-9A-Fa-f]+$"), _scramble(value, stream, small="abcdef", large="ABCDEF"))
               .otherwise(F.concat(F.regexp_extract(value, "^[^=:]*[=:]", 0), _scramble(F.regexp_extract(value, "^[^=:]*[=:](.*)", 1), stream))))
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(is_a(EMAIL), mail).when(is_a(CARD), _card(value, stream)).when(is_a(IP), address)
