@@ -78,7 +78,10 @@ def _card(value: Column, stream: Column) -> Column:
 
 
 def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title kept; a given name of the same gender and a family name, each chosen by the word it replaces."""
+    """Title kept; a given name of the same gender and a family name, each chosen by the word it replaces.
+
+    The family name is a syllable longer with each attempt, so the supply never runs out.
+    """
     words = F.split(F.regexp_replace(value, r"-(?=\p{Lu})", " "), " ")
     title, given, family = words[0], F.element_at(words, 2), F.element_at(words, -1)
     by_family, by_given = _stream(family, key, attempt), _stream(given, key, attempt)
@@ -87,7 +90,8 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
         part = lambda i: F.element_at(F.lit(SYLLABLES[script]), _number(by_family, i, 16) + 1)
         first = lambda gender: F.element_at(F.lit(GIVEN[script, gender]), _number(by_given, 7, len(GIVEN[script, gender])) + 1)
         both = F.when(title.rlike(f"^(?:{FEMALE})$"), first("female")).otherwise(first("male"))
-        return F.concat_ws(" ", title, F.when(F.size(words) > 2, both), F.initcap(F.concat(part(0), part(2), part(4))))
+        family_name = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: part(i * 2)), "")
+        return F.concat_ws(" ", title, F.when(F.size(words) > 2, both), F.initcap(family_name))
     return F.when(family.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
 
@@ -100,12 +104,14 @@ def stand_in(key: str, attempt: Column) -> Column:
     address = F.concat_ws(".", 240 + _number(stream, 0, 15), *(_number(stream, i, 256) for i in (2, 4, 6)))
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?!\d))?", 0)
     phone = F.concat(country, _scramble(F.expr("substring(value, length(regexp_extract(value, '^([+][0-9]{1,3}(?![0-9]))?', 0)) + 1)"), stream, "23456789"))
+    # Short numbers and passwords have few stand-ins of their own length; after the second attempt they grow too.
+    more = F.substring(F.translate(stream, "abcdef01", "23456789"), F.lit(1), F.greatest(attempt - 1, F.lit(0)))
     secret = (F.when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _scramble(F.substring(value, 5, 16), stream)))
               .when(value.rlike("^[0-9A-Fa-f]+$"), _scramble(value, stream, small="abcdef", large="ABCDEF"))
-              .otherwise(F.concat(F.regexp_extract(value, "^[^=:]*[=:]", 0), _scramble(F.regexp_extract(value, "^[^=:]*[=:](.*)", 1), stream))))
+              .otherwise(F.concat(F.regexp_extract(value, "^[^=:]*[=:]", 0), _scramble(F.regexp_extract(value, "^[^=:]*[=:](.*)", 1), stream), more)))
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(is_a(EMAIL), mail).when(is_a(CARD), _card(value, stream)).when(is_a(IP), address)
-            .when(is_a(PHONE), phone).when(is_a(NAME), _name(value, key, attempt)).otherwise(secret))
+            .when(is_a(PHONE), F.concat(phone, more)).when(is_a(NAME), _name(value, key, attempt)).otherwise(secret))
 
 
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
