@@ -6,7 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import work_path
-from earshot.llm import bpe, decontaminate, jaccard, licences, neighbours, quality, repeats, surrogates, token_files, toxicity
+from earshot.llm import (
+    bpe,
+    credentials,
+    decontaminate,
+    jaccard,
+    licences,
+    neighbours,
+    quality,
+    repeats,
+    resampling,
+    surrogates,
+    token_files,
+    toxicity,
+    whitening,
+)
 from earshot.llm.common import read
 
 
@@ -75,3 +89,24 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies."""
     return jaccard.similar_groups(read(spark, folder, "documents"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that resemble the benchmark texts."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of those with a known shape, and all spans."""
+    found = credentials.find_secrets(read(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "named")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main components; a deviation too large for a long is null."""
+    return whitening.whiten(read(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
