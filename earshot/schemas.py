@@ -112,10 +112,9 @@ REPLY = T.StructType([
 ])
 
 # Wire message of the chunk feed, parsed with typed checks afterwards.
-# Documents are parsed as the one element of an array, which shows text after their end.
-FEED_MESSAGE_DDL = "ARRAY<STRUCT<source: VARIANT, session_id: VARIANT, audio_data: VARIANT>>"
-FEED_TYPED_DDL = "ARRAY<STRUCT<source: VARIANT, session_id: VARIANT, audio_data: ARRAY<SMALLINT>>>"
-FACT_CHECK_REPLY_DDL = "ARRAY<STRUCT<is_fake_news: VARIANT, fact_source: VARIANT>>"
+FEED_MESSAGE_DDL = "source VARIANT, session_id VARIANT, audio_data VARIANT"
+FEED_TYPED_DDL = "source VARIANT, session_id VARIANT, audio_data ARRAY<SMALLINT>"
+FACT_CHECK_REPLY_DDL = "is_fake_news VARIANT, fact_source VARIANT"
 
 # Typed chunks parsed from the feed, with their log position.
 FEED_CHUNKS = T.StructType([
@@ -128,6 +127,18 @@ FEED_CHUNKS = T.StructType([
     T.StructField("audio_data", T.ArrayType(T.ShortType())),
 ])
 
+# The landed feed: chunks and rejects share these columns, and each leaves the other's empty.
+LANDED = T.StructType([*FEED_CHUNKS.fields, T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+
+# Ranges of feed offsets that have landed, cut at block borders.
+LANDED_RANGES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("block", T.LongType()),
+    T.StructField("low", T.LongType()),
+    T.StructField("high", T.LongType()),
+])
+
 # Output frames.
 SCREENED = T.StructType([
     T.StructField("session_id", T.StringType()),

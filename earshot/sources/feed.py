@@ -64,10 +64,18 @@ def raw_messages(records: DataFrame, topics: Sequence[str] | None = None) -> Dat
 _PARSE_OPTIONS = {"allowUnquotedFieldNames": "true"}
 
 
-def only_object(text: Column, ddl: str, options: dict[str, str] | None = None) -> Column:
-    """The fields of a text that is exactly one JSON object, else null."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ddl, options or {})
-    return F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(parsed) == 1), F.get(parsed, 0))
+def only_object(text: Column, fields: str, options: dict[str, str] | None = None) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    A JSON parser stops where a value ends and ignores what follows.  So the text is parsed as the
+    first of two array elements, and the second must come out as the text's own hash: that proves
+    that the object ends where the text does, since no text can hold its own hash.
+    """
+    end = F.xxhash64(text).cast("string")
+    both = F.concat(F.lit("["), text, F.lit(',{"end_of_text":"'), end, F.lit('"}]'))
+    parsed = F.from_json(both, f"ARRAY<STRUCT<{fields}, end_of_text STRING>>", options or {})
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["end_of_text"] == end)
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & whole, F.get(parsed, 0))
 
 
 def _reject_reason(j: Column) -> Column:

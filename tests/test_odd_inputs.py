@@ -9,13 +9,14 @@ from conftest import canon_rows, data_dir
 from pyspark.sql import functions as F
 
 from earshot.operators.inference import decode_fact_check
+from earshot.plans import jobs as batch_jobs
 from earshot.plans.audits import retry_report
 from earshot.schemas import TABLES
 from earshot.sinks.results import merge_results
 from earshot.sources.feed import check_messages
 from earshot.sources.wav import validate_recordings
 from earshot.streaming import jobs
-from earshot.streaming.feed import ingest_feed, read_batches
+from earshot.streaming.feed import ingest_feed, landed_chunks, landed_rejects, merge_ranges, outside_ranges
 from earshot.sources.tables import read_table, stream_table
 
 
@@ -76,4 +77,48 @@ def test_ingestion_keeps_every_topic_and_drops_copies_in_later_runs(spark, tmp_p
         part = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
         part.write.parquet(str(tmp_path / f"in/feed_records-{run}.parquet"))
         ingest_feed(spark, stream_table(spark, str(tmp_path / "in"), "feed_records"), str(tmp_path / "out"), str(tmp_path / "check"))
-    assert [(r.topic, r.seq) for r in read_batches(spark, str(tmp_path / "out/chunks")).collect()] == [("third", 5)]
+    assert [(r.topic, r.seq) for r in landed_chunks(spark, str(tmp_path / "out")).collect()] == [("third", 5)]
+
+
+def test_a_reject_delivered_again_much_later_is_quarantined_once(spark, tmp_path):
+    # Made-up messages: an invalid one comes again days later, between valid ones; the last landing brings only copies.
+    landings = [[(0, '{"session_id":"s","audio_data":[1]}'), (1, "oops")], [(3, "oops"), (1, "oops"), (2, '{"session_id":"s","audio_data":[]}')],
+                [(i, "oops") for i in range(4)]]
+    schema = TABLES["feed_records"]
+    for run, messages in enumerate(landings):
+        spark.createDataFrame([(None, bytearray(v.encode()), "t", 0, i, dt.datetime(2026, 3, 2 + 3 * run), 0) for i, v in messages], schema).write.parquet(
+            str(tmp_path / f"in/feed_records-{run}.parquet"))
+        for _ in range(2):  # a second run finds nothing new
+            ingest_feed(spark, stream_table(spark, str(tmp_path / "in"), "feed_records"), str(tmp_path / "out"), str(tmp_path / "check"))
+    assert sorted(r.seq for r in landed_chunks(spark, str(tmp_path / "out")).collect()) == [0, 2]
+    assert sorted((r.offset, r.reason) for r in landed_rejects(spark, str(tmp_path / "out")).collect()) == [(1, "malformed"), (3, "malformed")]
+
+
+def test_a_new_checkpoint_lands_nothing_twice(spark, tmp_path):
+    for check in ("a", "b"):
+        ingest_feed(spark, stream_table(spark, data_dir("odd"), "feed_records"), str(tmp_path / "out"), str(tmp_path / check))
+    chunks = landed_chunks(spark, str(tmp_path / "out")).select("topic", "partition", "seq")
+    assert chunks.count() == chunks.distinct().count() == batch_jobs.parse_chunk_feed(spark, data_dir("odd")).select(*chunks.columns).distinct().count()
+
+
+def test_offset_ranges_merge_and_exclude(spark):
+    frame = lambda seqs: spark.createDataFrame([("t", 0, s) for s in seqs], "topic string, partition int, seq long")
+    edge = 1 << 20
+    first = merge_ranges(frame([5, 3, 4, 9, edge - 1, edge]))
+    both = merge_ranges(frame([6, 7, 9, 8, edge + 5]), first)
+    assert sorted((r.low, r.high) for r in both.collect()) == [(3, 9), (edge - 1, edge - 1), (edge, edge), (edge + 5, edge + 5)]
+    assert sorted(r.seq for r in outside_ranges(frame([2, 3, 9, 10, edge, edge + 1]), both).collect()) == [2, 10, edge + 1]
+
+
+OBJECT = '{"session_id":"s","audio_data":[1],"is_fake_news":true}'
+# Made-up texts that start with a whole object, but don't end with it.
+TRAILING = ["] [" + OBJECT, "] junk {}", OBJECT, "," + OBJECT, " x", '] junk "', ',{"end_of_text":"1"}] [{}', ", ", "//"]
+
+
+def test_text_after_a_json_object_makes_it_unreadable(spark):
+    texts = spark.createDataFrame([(OBJECT + t,) for t in TRAILING] + [(f" {OBJECT}\n",)], "value string")
+    reasons = {r.value: r.reason for r in check_messages(texts).select("value", "_m.reason").collect()}
+    errors = {r.value: r.error for r in texts.select("value", decode_fact_check(F.col("value"))["decode_error"].alias("error")).collect()}
+    for text in (OBJECT + t for t in TRAILING):
+        assert reasons[text] == "malformed" and errors[text], text
+    assert reasons[f" {OBJECT}\n"] is None and errors[f" {OBJECT}\n"] is False

@@ -77,7 +77,7 @@ def test_ingest_writes_each_position_once_across_restarts(spark):
     # The second landing redelivers every record of the first one.
     land(second.unionByName(first), landing, "01")
     sjobs.ingest_feed(spark, stream_table(spark, landing, "feed_records"), f"{base}/out", f"{base}/ck")
-    chunks = sjobs.read_batches(spark, f"{base}/out/chunks")
+    chunks = sjobs.landed_chunks(spark, f"{base}/out")
     positions = chunks.select("topic", "partition", "seq")
     assert positions.count() == positions.distinct().count()
     want = jobs.parse_chunk_feed(spark, folder).dropDuplicates(["topic", "partition", "seq"])
