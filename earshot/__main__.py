@@ -17,16 +17,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from earshot.plans import audits, claims
+from earshot.plans import audits, claims, corrections, publish, trials
 from earshot.plans import jobs as batch_jobs
 from earshot.streaming import jobs as stream_jobs
+from earshot.streaming import replay
 from earshot.streaming.standing import StreamSettings, screen_feed_stream
 
 
 def registry() -> dict:
-    """Every job taking (spark, folder), by name, from the batch, audit and streaming modules."""
+    """Every job taking (spark, folder), by name, from the batch and streaming modules."""
     out = {}
-    for module in (batch_jobs, audits, claims, stream_jobs):
+    for module in (batch_jobs, audits, claims, corrections, publish, trials, stream_jobs, replay):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

@@ -117,17 +117,23 @@ def transcribe_segments(spark: SparkSession, folder: str) -> DataFrame:
 def transcribe_segments_model(spark: SparkSession, folder: str) -> DataFrame:
     """Segments transcribed on the executors by the newest version in the folder's model table."""
     segments = _assemble(_chunks(spark, folder)).drop("n_chunks")
-    model = load_speech_model(read_table(spark, folder, "speech_models"))
-    return inf.transcribe_segments(segments, ModelBackend("speech", lambda: model, key=f"speech-{uuid.uuid4().hex}"))
+    models = read_table(spark, folder, "speech_models")
+    return inf.transcribe_segments(segments, speech_model_backend(models))
 
 
-def load_speech_model(versions: DataFrame, max_tokens: int = 100_000) -> FrameSpeechModel:
-    """The newest version of a speech model; one with over ``max_tokens`` tokens is refused, as too big to ship."""
-    newest = versions.agg(F.max("version")).first()[0]
-    rows = (versions.filter(F.col("version") == F.lit(newest)).dropDuplicates(["token"])
+def speech_model_backend(models: DataFrame, version: int | None = None) -> ModelBackend:
+    """A speech backend that holds one version of the model table on each executor; the newest by default."""
+    model = load_speech_model(models, version)
+    return ModelBackend("speech", lambda: model, key=f"speech-{uuid.uuid4().hex}")
+
+
+def load_speech_model(versions: DataFrame, version: int | None = None, max_tokens: int = 100_000) -> FrameSpeechModel:
+    """One version of a speech model; one with over ``max_tokens`` tokens is refused, as too big to ship."""
+    version = versions.agg(F.max("version")).first()[0] if version is None else version
+    rows = (versions.filter(F.col("version") == F.lit(version)).dropDuplicates(["token"])
                     .orderBy("token").limit(max_tokens + 1).collect())
     if not 0 < len(rows) <= max_tokens:
-        raise ValueError(f"speech model version {newest} has no tokens or more than {max_tokens}")
+        raise ValueError(f"speech model version {version} has no tokens or more than {max_tokens}")
     return FrameSpeechModel([r.word for r in rows], [r.bias for r in rows], [r.weights for r in rows])
 
 

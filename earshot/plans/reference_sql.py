@@ -250,6 +250,36 @@ SELECT r.s AS fact_source, count(*) AS n_airings, count(DISTINCT session_id) AS
 FROM airings WHERE r.s IS NOT NULL GROUP BY r.s
 """
 
+RECHECKED_CLAIMS_SQL = "WITH stored AS (" + LATEST_CONFIRMED_RESULTS_SQL + f"), answer AS (SELECT *, {_FACT_SOURCE} AS link, {_CONFIRMED} AS still FROM stored)" + """
+SELECT session_id, window_start, text, fact_source AS old_fact_source, CASE WHEN still THEN link END AS fact_source,
+       CASE WHEN NOT still THEN 'withdrawn' WHEN fact_source IS NOT DISTINCT FROM link THEN 'kept' ELSE 'updated' END AS outcome
+FROM answer"""
+
+CLAIM_NETWORKS_SQL = "WITH RECURSIVE airing AS (SELECT DISTINCT session_id, fact_source FROM (" + LATEST_CONFIRMED_RESULTS_SQL + """)
+  WHERE fact_source IS NOT NULL),
+link AS (SELECT DISTINCT a.session_id AS x, b.session_id AS y FROM airing a JOIN airing b USING (fact_source)),
+reach(x, y) AS (SELECT x, y FROM link UNION SELECT r.x, l.y FROM reach r JOIN link l ON r.y = l.x),
+network AS (SELECT x AS session_id, min(y) AS network_id FROM reach GROUP BY x)
+SELECT session_id, network_id, count(DISTINCT n.session_id) OVER w AS n_sessions, any_value(claims) AS n_claims
+FROM network n JOIN (SELECT network_id, count(DISTINCT fact_source) AS claims FROM network JOIN airing USING (session_id) GROUP BY ALL)
+  USING (network_id) GROUP BY session_id, network_id WINDOW w AS (PARTITION BY network_id)"""
+
+_CUE_TIME = """(lpad((({t}) // 3600000000)::VARCHAR, greatest(2, length((({t}) // 3600000000)::VARCHAR))::INTEGER, '0') || ':' ||
+  lpad((({t}) // 60000000 % 60)::VARCHAR, 2, '0') || ':' || lpad((({t}) // 1000000 % 60)::VARCHAR, 2, '0') || '.' ||
+  lpad((({t}) // 1000 % 1000)::VARCHAR, 3, '0'))"""
+
+SESSION_CAPTIONS_SQL = _ARCHIVE_TRANSCRIPTS + ", claim AS (" + _SCREENED + """),
+timed AS (SELECT DISTINCT ON (session_id, window_start) *, min(window_start) OVER (PARTITION BY session_id) AS first FROM transcript_fragments),
+cue AS (SELECT t.session_id, t.window_start, c.fact_source,
+    """ + _CUE_TIME.format(t="epoch_us(t.window_start) - epoch_us(first)") + " || ' --> ' || " + _CUE_TIME.format(
+        t="epoch_us(t.window_end) - epoch_us(first)") + """ || chr(10) || coalesce('[false: ' || c.fact_source || '] ', '') ||
+    replace(replace(replace(trim(regexp_replace(t.text, '[ \\t\\n\\r]+', ' ', 'g'), ' '), '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || chr(10) || chr(10) AS body
+  FROM timed t LEFT JOIN claim c ON c.session_id = t.session_id AND epoch_us(t.window_start) // 20000000 = epoch_us(c.window_start) // 20000000
+  WHERE regexp_matches(t.text, '[^ \\t\\n\\r]'))
+SELECT session_id, count(*) AS n_cues, count(fact_source) AS n_marked,
+       'WEBVTT' || chr(10) || chr(10) || string_agg(body, '' ORDER BY window_start) AS captions
+FROM cue GROUP BY session_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "assemble_audio": ASSEMBLED_SEGMENTS_SQL,
     "assemble_audio_repeat_tail": REPEAT_TAIL_SEGMENTS_SQL,
@@ -278,6 +308,9 @@ REFERENCE_SQL: dict[str, str] = {
     "sink_jdbc_confirmed": JDBC_RESULT_ROWS_SQL,
     "upsert_confirmed_results": LATEST_CONFIRMED_RESULTS_SQL,
     "trace_claim_spread": CLAIM_SPREAD_SQL,
+    "recheck_confirmed_claims": RECHECKED_CLAIMS_SQL,
+    "link_claim_networks": CLAIM_NETWORKS_SQL,
+    "caption_sessions": SESSION_CAPTIONS_SQL,
     "service_call_stats": SERVICE_CALL_STATS_SQL,
     "retry_outcomes": RETRY_OUTCOMES_SQL,
     "replay_divergence": REPLAY_DIVERGENCE_SQL,

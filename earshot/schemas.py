@@ -151,6 +151,16 @@ SCREENED = T.StructType([
 ])
 SCREENED_COLUMNS = SCREENED.fieldNames()
 
+# Windows whose verdict changes with another speech model.
+TRIAL_VERDICTS = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("old_text", T.StringType()),
+    T.StructField("new_text", T.StringType()),
+    T.StructField("old_fact_source", T.StringType()),
+    T.StructField("new_fact_source", T.StringType()),
+])
+
 # The relational results table has four columns.
 JDBC_RESULTS = T.StructType([
     T.StructField("source", T.StringType()),
