@@ -1,10 +1,12 @@
 """Replace personal data by stand-ins of the same kind, with DataFrame functions only.
 
-Each e-mail address, phone number, IP address, payment card number, access key, password and titled name is
-found by one pattern.  A keyed hash of the value picks the stand-in, so a value has the same one in
-every document.  Names keep their title, gender and script, numbers keep their grouping.  Before
-any text changes, the stand-ins of all values are compared with each other and with every real
-value found; a value whose stand-in clashes gets another one.
+E-mail and street addresses, phone, account, card and social security numbers, IP addresses, access
+keys, passwords and names are found by one pattern.  A keyed hash of the value picks the stand-in,
+so a value has the same one in every document.  Numbers keep their grouping and check digits, names
+their title, gender and script.  Every word of a name has a stand-in of its own, so a family keeps
+one name whoever is meant, with or without title and given name.  Before any text changes, the
+stand-ins of all values are compared with each other and with every real value found; a value whose
+stand-in clashes gets another one.
 """
 
 from __future__ import annotations
@@ -24,13 +26,34 @@ KEY = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9
 # Keys and addresses after such a name keep their own kind.  A bare word after a colon and a space is prose ("the secret: nobody knows").
 PASSWORD = (r"(?<![A-Za-z])(?i:password|passwd|secret|token|api_key)[\"']?[ \t]*(?:=[ \t]*|:(?:[ \t]+(?!\p{L}+[.!?)]*(?:[\s,;]|$)))?)[\"']?"
             rf"(?!(?:{KEY}|{EMAIL})(?:[\s\"',;]|$))[^\s\"',;]{{6,}}")
+SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?(?=[A-Z0-9]*\d)[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?![A-Za-z0-9])"
+IPV6 = (r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])")
+PROPER = r"\p{Lu}\p{Ll}+"
+# Street addresses in English, French, German and Spanish: what stands before the street's own name, the name, and what follows.
+STREETS = [
+    rf"(\d{{1,5}} )({PROPER}(?: {PROPER}){{0,2}})( (?:Street|Avenue|Road|Lane|Drive|Boulevard|Court|Square)(?!\p{{L}}))",
+    rf"(\d{{1,5}},? (?:rue|avenue|boulevard|place|allée) (?:(?:de|du|des|la|le|les) ){{0,2}})({PROPER})()(?!\p{{L}})",
+    r"()(\p{Lu}\p{Ll}{2,}?)((?:straße|strasse|gasse|allee) \d{1,4})(?!\d)",
+    rf"((?:Calle|Avenida|Plaza) (?:(?:de|del|la|las|los) ){{0,2}})({PROPER})(,? \d{{1,4}})(?!\d)",
+]
+STREET = r"(?<![\p{L}\d])(?:" + "|".join(STREETS) + ")"
 MALE = r"Mr\.?|Herr|Señor|Monsieur|г-н"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Madame|г-жа"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+# Given names by which a person is recognised without a title.
+KNOWN_MALE = ["Adam", "Albert", "Alexander", "Andreas", "Antonio", "Bruno", "Carlos", "Charles", "Daniel", "David", "Edward", "Felix", "François",
+              "George", "Hans", "Henri", "Hugo", "James", "Javier", "Johann", "John", "José", "Juan", "Leon", "Louis", "Manuel", "Martin",
+              "Matthew", "Michael", "Miguel", "Oscar", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard", "Robert", "Simon", "Stefan",
+              "Thomas", "William", "Антон", "Борис", "Иван", "Максим", "Павел"]
+KNOWN_FEMALE = ["Alma", "Anna", "Barbara", "Camille", "Carmen", "Catherine", "Clara", "Diana", "Elena", "Elizabeth", "Emma", "Eva", "Hannah",
+                "Helena", "Ingrid", "Isabel", "Jennifer", "Julia", "Karin", "Laura", "Lucía", "Margaret", "María", "Marie", "Marta", "Mary",
+                "Monika", "Nora", "Olivia", "Patricia", "Sarah", "Sofia", "Sophie", "Susanne", "Анна", "Вера", "Ирина", "Мария", "Ольга"]
+WORDS = rf"{PROPER}(?:-{PROPER})*"
+NAME = (rf"(?<!\p{{L}})(?:(?:{FEMALE}|{MALE}) {WORDS}(?: {WORDS})?|(?:{'|'.join(KNOWN_FEMALE + KNOWN_MALE)})(?:-{PROPER})? {WORDS})(?!\p{{L}})")
 # The card pattern's back-reference needs the first group, so it leads.
 # A quick test that every text with an entity passes.
-HINT = "[0-9@=:]|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|г-"
-ANY = "|".join((CARD, PASSWORD, EMAIL, IP, PHONE, KEY, NAME))
+HINT = "[0-9@=:]|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|г-|" + "|".join(KNOWN_FEMALE + KNOWN_MALE)
+ANY = "|".join((CARD, PASSWORD, EMAIL, IP, SSN, PHONE, KEY, IBAN, IPV6, STREET, NAME))
 
 GIVEN = {  # common given names by script and gender
     ("latin", "male"): ["Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Robert", "Simon"],
@@ -44,6 +67,9 @@ SYLLABLES = {  # joined in threes to family names
 }
 
 
+MARK = "\x1f"  # between a name's word and its kind
+
+
 def _stream(value: Column, key: str, attempt: Column) -> Column:
     """128 hexadecimal digits that depend on the key, the value and the attempt."""
     return F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), value), 512)
@@ -65,6 +91,12 @@ def _scramble(value: Column, stream: Column, digits: str = "0123456789", small:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _scramble_digits(value: Column, stream: Column) -> Column:
+    """Each digit replaced by another from 1 on; everything else stays."""
+    other = lambda char, at: F.when(char.rlike("[0-9]"), (1 + _number(stream, at, 9)).cast("string")).otherwise(char)
+    return F.array_join(F.transform(F.split(value, ""), other), "")
+
+
 def _card(value: Column, stream: Column) -> Column:
     """The first digit and the grouping stay; the last digit makes the check sum right."""
     body = F.concat(F.substring(value, 1, 1), _scramble(F.expr("substring(value, 2, length(value) - 2)"), stream))
@@ -77,22 +109,45 @@ def _card(value: Column, stream: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title kept; a given name of the same gender and a family name, each chosen by the word it replaces.
+def _account(value: Column, stream: Column) -> Column:
+    """Country and grouping stay; the two check digits make the whole number right."""
+    body = _scramble(F.expr("substring(value, 5)"), stream)
+    country = F.substring(value, 1, 2)
+    code = lambda char: F.when(char.rlike("[0-9]"), char).otherwise((F.ascii(char) - 55).cast("string"))
+    digits = F.array_join(F.transform(F.split(F.concat(F.replace(body, F.lit(" ")), country, F.lit("00")), ""), code), "")
+    rest = F.aggregate(F.transform(F.split(digits, ""), lambda d: F.coalesce(d.try_cast("int"), F.lit(0))), F.lit(0), lambda a, d: (a * 10 + d) % 97)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
 
-    The family name is a syllable longer with each attempt, so the supply never runs out.
-    """
-    words = F.split(F.regexp_replace(value, r"-(?=\p{Lu})", " "), " ")
-    title, given, family = words[0], F.element_at(words, 2), F.element_at(words, -1)
-    by_family, by_given = _stream(family, key, attempt), _stream(given, key, attempt)
 
+def _word(kind: str, value: Column, stream: Column, attempt: Column) -> Column:
+    """A stand-in for one word of a name, of the same script.
+
+    It is longer with each attempt, so the supply never runs out: family names by a syllable, given
+    names by a second one after a hyphen.
+    """
     def made(script: str) -> Column:
-        part = lambda i: F.element_at(F.lit(SYLLABLES[script]), _number(by_family, i, 16) + 1)
-        first = lambda gender: F.element_at(F.lit(GIVEN[script, gender]), _number(by_given, 7, len(GIVEN[script, gender])) + 1)
-        both = F.when(title.rlike(f"^(?:{FEMALE})$"), first("female")).otherwise(first("male"))
-        family_name = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: part(i * 2)), "")
-        return F.concat_ws(" ", title, F.when(F.size(words) > 2, both), F.initcap(family_name))
-    return F.when(family.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
+        source = SYLLABLES[script] if kind == "family" else GIVEN[script, kind]
+        count = attempt + (2 if kind == "family" else 0)
+        parts = F.transform(F.sequence(F.lit(0), count), lambda i: F.element_at(F.lit(source), _number(stream, i * 2, len(source)) + 1))
+        return F.initcap(F.array_join(parts, "")) if kind == "family" else F.array_join(parts, "-")
+    return F.concat(F.lit(f"{kind}{MARK}"), F.when(value.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin")))
+
+
+def name_words(names: DataFrame) -> DataFrame:
+    """The words of each name in ``value``: value, title, at, before (the sign in front) and word.
+
+    ``word`` starts with its kind: family, female or male.  The title tells the gender, or else the given name.
+    """
+    value = F.col("value")
+    title = F.regexp_extract(value, rf"^(?:{FEMALE}|{MALE}) ", 0)
+    rest = F.expr("substring(value, length(title) + 1)")
+    woman = F.when(F.col("title") != "", F.col("title").rlike(f"^(?:{FEMALE}) ")).otherwise(value.rlike(f"^(?:{'|'.join(KNOWN_FEMALE)})[ -]"))
+    given = F.when(F.contains(rest, F.lit(" ")), F.size(F.split(F.substring_index(rest, " ", 1), "-"))).otherwise(0)
+    kind = F.when(F.col("at") >= F.col("given"), "family").when(F.col("woman"), "female").otherwise("male")
+    return (names.select("value", title.alias("title")).select("value", "title", woman.alias("woman"), given.alias("given"), F.concat(F.lit(" "), rest).alias("rest"))
+                 .select("value", "title", "woman", "given", F.posexplode(F.regexp_extract_all("rest", F.lit(r"[ -]\p{L}+"), F.lit(0))).alias("at", "part"))
+                 .select("value", "title", "at", F.when(F.col("at") > 0, F.substring("part", 1, 1)).otherwise("").alias("before"),
+                         F.concat(kind, F.lit(MARK), F.expr("substring(part, 2)")).alias("word")))
 
 
 def stand_in(key: str, attempt: Column) -> Column:
@@ -109,27 +164,51 @@ def stand_in(key: str, attempt: Column) -> Column:
     secret = (F.when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _scramble(F.substring(value, 5, 16), stream)))
               .when(value.rlike("^[0-9A-Fa-f]+$"), _scramble(value, stream, small="abcdef", large="ABCDEF"))
               .otherwise(F.concat(F.regexp_extract(value, "^[^=:]*[=:]", 0), _scramble(F.regexp_extract(value, "^[^=:]*[=:](.*)", 1), stream), more)))
+    # Numbers from 900 on are no social security numbers, and 2001:db8 is set aside for examples.
+    security = F.concat(F.lit("9"), _scramble(F.expr("substring(value, 2)"), stream))
+    groups = F.regexp_extract_all(stream, F.lit("[0-9a-f]{4}"), F.lit(0))
+    long_address = F.concat(F.lit("2001:db8:"), F.when(value.contains("::"), F.concat(F.lit(":"), F.array_join(F.slice(groups, 1, 3), ":")))
+                            .otherwise(F.array_join(F.slice(groups, 1, 6), ":")))
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(is_a(EMAIL), mail).when(is_a(CARD), _card(value, stream)).when(is_a(IP), address)
-            .when(is_a(PHONE), F.concat(phone, more)).when(is_a(NAME), _name(value, key, attempt)).otherwise(secret))
+    syllables = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(F.lit(SYLLABLES["latin"]), _number(stream, i * 2, 16) + 1))
+    made = F.when(F.startswith(value, F.lit("family")), _word("family", value, stream, attempt))
+    for kind in ("female", "male"):
+        made = made.when(F.startswith(value, F.lit(kind)), _word(kind, value, stream, attempt))
+    out = (F.when(F.contains(value, F.lit(MARK)), made).when(is_a(EMAIL), mail).when(is_a(CARD), _card(value, stream)).when(is_a(IP), address)
+            .when(is_a(SSN), security).when(is_a(PHONE), F.concat(phone, more)).when(is_a(KEY), secret).when(is_a(IBAN), _account(value, stream))
+            .when(is_a(IPV6), long_address))
+    for street in STREETS:
+        part = lambda i: F.regexp_extract(value, f"^{street}$", i)
+        out = out.when(is_a(street), F.concat(_scramble_digits(part(1), stream), F.initcap(F.array_join(syllables, "")), _scramble_digits(part(3), stream)))
+    return out.otherwise(secret)
 
 
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
     """A stand-in for each distinct ``value``: value, surrogate.
 
-    No two values share one, and none is itself a value found in the texts.
+    No two values share one, and none is itself a value found in the texts.  The same holds for the
+    words of names, of which names are put together again.
     """
-    values = saved(found.select("value").distinct().withColumn("attempt", F.lit(0)), "entities")
+    distinct = saved(found.select("value").distinct(), "values")
+    is_name = F.col("value").rlike(f"^(?:{NAME})$")
+    names = saved(name_words(distinct.filter(is_name)), "names")
+    words = distinct.filter(~is_name).unionByName(names.select(F.col("word").alias("value")).distinct())
+    values = saved(words.withColumn("attempt", F.lit(0)), "entities")
     while True:
         made = values.withColumn("surrogate", stand_in(key, F.col("attempt")))
         kept = made.groupBy("surrogate").agg(F.min("value").alias("value"))
         kept = kept.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
         clashing = made.join(kept.select("value"), "value", "left_anti").select("value")
         if clashing.isEmpty():
-            return made.select("value", "surrogate")
+            break
         again = clashing.withColumn("again", F.lit(1))
         values = saved(values.join(again, "value", "left").select(
             "value", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "entities")
+    made = saved(made.select("value", "surrogate"), "surrogates")
+    part = F.struct("at", F.concat("before", F.substring_index("surrogate", MARK, -1)).alias("text"))
+    whole = (names.join(made.withColumnRenamed("value", "word"), "word").groupBy("value", "title").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+                  .select("value", F.concat("title", F.array_join(F.col("parts.text"), "")).alias("surrogate")))
+    return made.filter(~F.contains("value", F.lit(MARK))).unionByName(whole)
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -150,5 +229,5 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         a, F.coalesce(F.try_element_at(F.col("earshot_stand_ins"), F.coalesce(b, F.lit(""))), F.lit(""))))), "")
     by_text = by_text.toDF("earshot_text_key", "earshot_stand_ins")
     changed = (docs.filter(holds).withColumn("earshot_text_key", text_key).join(by_text, "earshot_text_key")
-               .select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns)))
+               .select(*(text.alias(c) if c == "text" else F.col("`" + c.replace("`", "``") + "`") for c in docs.columns)))
     return reduce(DataFrame.unionAll, [docs.filter(~holds), changed])

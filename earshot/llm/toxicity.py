@@ -157,11 +157,15 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose probability reaches ``threshold``, all columns kept."""
+    """``docs`` without the rows whose probability exceeds ``threshold``, all columns kept.
+
+    A model that learned from no labels gives 0.5 to every text and so drops nothing.
+    """
     shared, at = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(probabilities(batch.column(at), shared.value) < threshold))
+        for batch in slices(batches, f"c{at}"):
+            yield batch.filter(pa.array(probabilities(batch.column(at), shared.value) <= threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # any column name is allowed, dots included
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
