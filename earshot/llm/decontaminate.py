@@ -1,15 +1,17 @@
 """Find documents that repeat benchmark items, exactly or after small edits.
 
-Windows of a document are compared with whole items by the edit distance between their words.
+Windows of a document are compared with items by the edit distance between their words.  Long items
+are cut into pieces for the search: if a fifth of an item's words changed, no more than a fifth did
+in some of its pieces, so the search gets surer with an item's length, not weaker.
 A random walk over a window's words (the CGK embedding) turns that distance into a Hamming
 distance between longer sequences: both walks repeat or skip words by the same coin flips, so they
 fall back into step soon after an edit.  Sampling a few places of the embedded sequences then gives
 keys that close pairs often share.  Several walks and samples make it very likely that a pair
-shares at least one key, and the exact edit distance decides.
+shares at least one key, and the exact edit distance to the whole item decides.
 
-Windows are only taken where a document has word triples of some item.  That loses nothing: up to
-a fifth of an item's words may be changed, which leaves more than a third of its triples whole.
-Each of those triples also tells where the item would start, and a window is taken at every such
+Windows are only taken where a document has word triples of some piece.  That loses nothing: up to
+a fifth of a piece's words may be changed, which leaves more than a third of its triples whole.
+Each of those triples also tells where the piece would start, and a window is taken at every such
 start, whatever stands before it.
 """
 
@@ -28,7 +30,9 @@ from earshot.llm.toxicity import BREAKS
 
 MIN_WORDS = 8  # shorter items are everyday phrases and never count as leaks
 EDITS = 0.2  # words of an item that may be inserted, deleted or replaced
-WALKS, SAMPLES, PLACES = 5, 8, 5
+PIECE = 40  # most words of an item that one window covers
+GAP = int(EDITS * PIECE)  # words that a window may reach past the end of a text
+WALKS, SAMPLES, PLACES = 6, 10, 5
 LEAST_BITS, MOST_BITS = 22, 28  # size of a filter; a full one costs time, not results
 BLOCK = 20_000  # windows held at once
 
@@ -86,25 +90,43 @@ def placed(triples: np.ndarray, place: np.ndarray | int) -> np.ndarray:
     return grams.mix(triples + np.asarray(place).astype(np.uint64))
 
 
-def item_keys(items: DataFrame) -> DataFrame:
-    """Each item's words with its keys, its word triples and its triples with their places, told apart by ``kind``."""
+def pieces(n: int) -> np.ndarray:
+    """Where the pieces of an item of ``n`` words start, and its end; their sizes differ by one word at most."""
+    return np.arange(-(-n // PIECE) + 1) * n // -(-n // PIECE)
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """Each long enough item's word hashes: item_id, n_words, words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, at = tokens(batch.column(1))
-            triples, from_ = grams.ngrams(words, at, 3)
-            for row in np.flatnonzero(np.diff(at) >= MIN_WORDS):
-                a, n = at[row], int(at[row + 1] - at[row])
-                keys = window_keys(words, np.array([a]), n)[0]
-                own = triples[from_[row]:from_[row + 1]]
-                every = np.concatenate([keys, own, placed(own, np.arange(len(own)))]).astype(np.int64)
-                kind = np.repeat(["key", "triple", "placed"], [len(keys), len(own), len(own)])
-                yield pa.RecordBatch.from_pydict({
-                    "item_id": pa.repeat(batch.column(0)[int(row)], len(every)), "key": pa.array(every),
-                    "kind": pa.array(kind.tolist()), "n_words": np.full(len(every), n, np.int32),
-                    "item_words": pa.repeat(pa.scalar(words[a:a + n].tobytes(), pa.binary()), len(every))})
+            rows = np.flatnonzero(np.diff(at) >= MIN_WORDS)
+            yield pa.RecordBatch.from_pydict({
+                "item_id": batch.column(0).take(pa.array(rows)), "n_words": np.diff(at)[rows].astype(np.int32),
+                "words": pa.array([words[at[r]:at[r + 1]].tobytes() for r in rows], pa.binary())})
 
-    return items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
-        run, "item_id long, key long, kind string, n_words int, item_words binary")
+    return items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(run, "item_id long, n_words int, words binary")
+
+
+def item_keys(items: DataFrame) -> DataFrame:
+    """Sampled keys of each item's pieces, their word triples, and the triples with their places, told apart by ``kind``.
+
+    ``first`` is where the piece starts in its item and ``size`` its number of words.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, n, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                words, cuts = np.frombuffer(data, np.uint64), pieces(n)
+                for first, last in zip(cuts, cuts[1:]):
+                    keys = window_keys(words, np.array([first]), int(last - first))[0]
+                    own = grams.ngrams(words[first:last], np.array([0, last - first]), 3)[0]
+                    every = np.concatenate([keys, own, placed(own, np.arange(len(own)))]).astype(np.int64)
+                    kind = np.repeat(["key", "triple", "placed"], [len(keys), len(own), len(own)])
+                    yield pa.RecordBatch.from_pydict({
+                        "item_id": np.full(len(every), item), "n_words": np.full(len(every), n, np.int32), "key": every, "kind": pa.array(kind.tolist()),
+                        "first": np.full(len(every), first, np.int32), "size": np.full(len(every), last - first, np.int32)})
+
+    return items.mapInArrow(run, "item_id long, n_words int, key long, kind string, first int, size int")
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -116,41 +138,14 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of a document and an item it repeats: doc_id, item_id, n_words, edits.
-
-    ``n_words`` is the item's length and ``edits`` the distance of its best match in the document.
-    Null and empty texts, rows without an id and items of fewer than 8 words match nothing.  Rows with the same ids
-    are treated as one document or item.
-    """
-    keys = saved(item_keys(items), "benchmark-keys")
+def window_hits(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Windows that may share a sampled key with a piece: doc_id, key, place (the window's first word)."""
     filters = [key_filter(keys.filter(F.col("kind") == kind)) for kind in ("triple", "placed", "key")]
-    lengths = np.array(sorted(r.n_words for r in keys.select("n_words").distinct().collect()))
+    lengths = np.array(sorted(r["size"] for r in keys.select("size").distinct().collect()), np.int64)  # PIECE of them at most
     shared = docs.sparkSession.sparkContext.broadcast((*filters, lengths))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_triples, in_placed, in_keys, sizes = shared.value
-        # The exact comparison needs the words that insertions may have pushed out of the window.
-        slack = (EDITS * sizes).astype(int)
-        most = int(slack.max(initial=0))
-        width = int(sizes.max(initial=0)) + 2 * most
-
-        def keyed(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-            owner, region, first, last, enough = (np.concatenate(x) for x in zip(*parts))
-            for k, length in enumerate(sizes):
-                chosen = np.flatnonzero(enough[:, k])
-                if not len(chosen):
-                    continue
-                found = window_keys(region.ravel(), chosen * width + most, int(length))
-                which, sample = np.nonzero(passes(found, in_keys))
-                if len(which):
-                    rows = chosen[which]
-                    begin, end = np.maximum(first[rows], most - slack[k]), np.minimum(last[rows], most + length + slack[k])
-                    texts = [region[r, a:b].tobytes() for r, a, b in zip(rows, begin, end)]
-                    yield pa.RecordBatch.from_arrays([pa.array(owner[rows]), pa.array(found[which, sample].astype(np.int64)),
-                                                      pa.array(texts, pa.binary())], names=["doc_id", "key", "text_words"])
-
-        waiting, count = [], 0
         for batch in slices(batches):
             words, at = tokens(batch.column(1))
             triples, from_ = grams.ngrams(words, at, 3)
@@ -167,44 +162,62 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             for k in range(int(sizes.max(initial=2)) - 2 if len(triples) else 0):
                 opens = passes(placed(triples, k), in_placed)
                 heads.append(np.maximum(place[opens] - k, begin[opens]))
-            every = np.unique(np.concatenate(heads))
-            for k in range(0, len(every), BLOCK):
-                heads = every[k:k + BLOCK]
-                doc = np.searchsorted(at, heads, "right") - 1
-                last = heads[:, None] + sizes
-                within = np.minimum(last, at[doc + 1][:, None])
-                enough = hits[within] - hits[heads][:, None] >= np.maximum(1, (1 - 3 * EDITS) * sizes - 3)
-                enough &= last <= at[doc + 1][:, None] + slack
-                some = enough.any(axis=1)
-                heads, doc, enough = heads[some], doc[some], enough[some]
-                if len(heads):
-                    columns = heads[:, None] - most + np.arange(width)
-                    inside = (columns >= at[doc][:, None]) & (columns < at[doc + 1][:, None])
-                    region = np.where(inside, words[np.clip(columns, 0, len(words) - 1)], np.uint64(0))
-                    first = inside.argmax(axis=1)
-                    waiting.append((batch.column(0).to_numpy(zero_copy_only=False)[doc], region, first, first + inside.sum(axis=1), enough))
-                    count += len(heads)
-                if count > BLOCK:
-                    yield from keyed(waiting)
-                    waiting, count = [], 0
-        if waiting:
-            yield from keyed(waiting)
-
-    candidates = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
-                  .mapInArrow(windows, "doc_id long, key long, text_words binary")
-                  .join(keys.filter("kind = 'key'").drop("kind"), "key")
-                  .groupBy("doc_id", "item_id", "text_words").agg(F.first("item_words").alias("item_words")))
+            heads = np.unique(np.concatenate(heads))
+            # Texts are set apart by zeros, which windows at their ends run into.
+            apart = np.zeros(len(words) + GAP * (batch.num_rows + 1), np.uint64)
+            apart[np.arange(len(words)) + GAP * np.repeat(np.arange(batch.num_rows), np.diff(at))] = words
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for a in range(0, len(heads), BLOCK):
+                some = heads[a:a + BLOCK]
+                doc = np.searchsorted(at, some, "right") - 1
+                for size in sizes.tolist():
+                    last = some + size
+                    enough = hits[np.minimum(last, at[doc + 1])] - hits[some] >= max(1, (1 - 3 * EDITS) * size - 3)
+                    chosen = np.flatnonzero(enough & (last <= at[doc + 1] + int(EDITS * size)))
+                    if len(chosen):
+                        found = window_keys(apart, some[chosen] + GAP * doc[chosen], size)
+                        which, sample = np.nonzero(passes(found, in_keys))
+                        rows = chosen[which]
+                        yield pa.RecordBatch.from_pydict({"doc_id": ids[doc[rows]], "key": found[which, sample].astype(np.int64),
+                                                          "place": some[rows] - at[doc[rows]]})
+
+    return docs.mapInArrow(windows, "doc_id long, key long, place long")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document and an item it repeats: doc_id, item_id, n_words, edits.
+
+    ``n_words`` is the item's length and ``edits`` the distance of its best match in the document.
+    Null and empty texts, rows without an id and items of fewer than 8 words match nothing.  Rows with the same ids
+    are treated as one document or item.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    items = saved(item_words(items), "benchmark-words")
+    keys = saved(item_keys(items), "benchmark-keys")
+    # Starts within one reach of each other are looked at together.
+    reach = F.floor(F.lit(EDITS) * F.col("n_words")) + 1
+    regions = (window_hits(docs, keys).join(keys.filter("kind = 'key'"), "key")
+               .select("doc_id", "item_id", reach.alias("reach"), F.floor((F.col("place") - F.col("first")) / reach).alias("slot")).distinct()
+               .join(items, "item_id")
+               .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "reach", "slot")).alias("regions")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, edits = [], []
-            for text, item in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                words = np.frombuffer(item, np.uint64)
-                n.append(len(words))
-                edits.append(0 if text.find(item) % 8 == 0 else edit_distance(words, np.frombuffer(text, np.uint64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int32()), pa.array(edits, pa.int32())],
-                                             names=["doc_id", "item_id", "n_words", "edits"])
-
-    return (candidates.mapInArrow(verify, "doc_id long, item_id long, n_words int, edits int")
-            .filter(F.col("edits") <= F.floor(F.lit(EDITS) * F.col("n_words")))
+        for batch in slices(batches):
+            words, at = tokens(batch.column(1))
+            out = []
+            for row, doc in enumerate(batch.column(0).to_pylist()):
+                text, best = words[at[row]:at[row + 1]], {}
+                for region in batch.column(2)[row].as_py():
+                    item, wanted = region["item_id"], np.frombuffer(region["words"], np.uint64)
+                    begin = max(0, (region["slot"] - 1) * region["reach"])
+                    near = text[begin:(region["slot"] + 2) * region["reach"] + len(wanted)]
+                    if best.get((item, region["words"]), 1):
+                        edits = 0 if near.tobytes().find(region["words"]) % 8 == 0 else edit_distance(wanted, near)
+                        best[item, region["words"]] = min(edits, best.get((item, region["words"]), edits))
+                out += [(doc, item, len(data) // 8, edits) for (item, data), edits in best.items() if edits <= int(EDITS * (len(data) // 8))]
+            yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in out], t) for i, (c, t) in enumerate(
+                (("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_words", pa.int32()), ("edits", pa.int32())))})
+
+    return (docs.join(regions, "doc_id").select("doc_id", "text", "regions")
+            .mapInArrow(verify, "doc_id long, item_id long, n_words int, edits int")
             .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min("edits").alias("edits")))

@@ -58,6 +58,40 @@ def test_inserted_words_count_as_edits(spark):
     assert [(r.doc_id, r.item_id, r.n_words, r.edits) for r in found] == [(1, 2, 50, 7)]
 
 
+def edits_to_part(item, text):
+    """Fewest edits from ``item`` to any part of ``text``, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (word != other)))
+        row = new
+    return min(row)
+
+
+def test_recall_holds_for_long_items_up_to_the_limit(spark):
+    rng = random.Random(11)
+    vocabulary = [f"{w}{i}" for i in range(20) for w in WORDS]
+    items = [(i, rng.choices(vocabulary, k=n)) for i, n in enumerate([10, 20, 30, 40, 41, 60, 120, 250, 500] * 20)]
+    docs, want = [], {}
+    for i, item in items:
+        passage = list(item)
+        for place in rng.sample(range(len(item)), int(len(item) * rng.choice([0.1, 0.15, 0.2]))):
+            passage[place] = rng.choice(["", "changed", f"{passage[place]} added"])
+        words = " ".join([*rng.choices(vocabulary, k=rng.randint(0, 30)), *passage, *rng.choices(vocabulary, k=rng.randint(0, 30))]).split()
+        docs.append((i, " ".join(words)))
+        distance = edits_to_part(item, words)
+        if distance <= len(item) // 5:
+            want[i] = distance
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")).collect()}
+    assert {(i, i) for i in want} >= set(found) and all(want[i] == edits for (i, _), edits in found.items())
+    for part in range(9):
+        group = [i for i in want if i % 9 == part]
+        assert sum((i, i) in found for i in group) >= 0.9 * len(group), (part, len(group))
+
+
 def test_every_notice_is_named_and_prose_is_not(spark):
     rng = random.Random(4)
     docs, want = [(-1, None), (-2, ""), (-3, prose(rng, 400)), (-4, "License"), (-5, "licensed under the sun")], set()
