@@ -50,10 +50,11 @@ KNOWN_FEMALE = ["Alma", "Anna", "Barbara", "Camille", "Carmen", "Catherine", "Cl
                 "Monika", "Nora", "Olivia", "Patricia", "Sarah", "Sofia", "Sophie", "Susanne", "Анна", "Вера", "Ирина", "Мария", "Ольга"]
 WORDS = rf"{PROPER}(?:-{PROPER})*"
 NAME = (rf"(?<!\p{{L}})(?:(?:{FEMALE}|{MALE}) {WORDS}(?: {WORDS})?|(?:{'|'.join(KNOWN_FEMALE + KNOWN_MALE)})(?:-{PROPER})? {WORDS})(?!\p{{L}})")
+# Most characters stand inside a word, where only an entity that starts with a digit or sign can begin.
 # The card pattern's back-reference needs the first group, so it leads.
-# A quick test that every text with an entity passes.
-HINT = "[0-9@=:]|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|г-|" + "|".join(KNOWN_FEMALE + KNOWN_MALE)
-ANY = "|".join((CARD, PASSWORD, EMAIL, IP, SSN, PHONE, KEY, IBAN, IPV6, STREET, NAME))
+_FROM_DIGITS = "|".join((CARD, EMAIL, IP, SSN, PHONE, KEY, IPV6, STREET))
+_FROM_WORDS = "|".join((rf"(?=[PpSsTtAa]){PASSWORD}", EMAIL, rf"(?=[A-Fa-f])(?:{KEY}|{IPV6})", rf"(?=[\p{{Lu}}г])(?:{IBAN}|{STREET}|{NAME})"))
+ANY = rf"(?=[\d+(])(?:{_FROM_DIGITS})|(?<![A-Za-z])(?:{_FROM_WORDS})"
 
 GIVEN = {  # common given names by script and gender
     ("latin", "male"): ["Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Robert", "Simon"],
@@ -218,7 +219,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     same key gives the same stand-ins in a later run unless new values clash.
     """
     text_key = F.concat(F.xxhash64("text").cast("string"), F.lit("/"), F.length("text").cast("string"))
-    holds = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
+    holds = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     found = saved(docs.filter(holds).select(text_key.alias("text_key"), F.explode(
         F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value")).distinct(), "found")
     table = found.join(surrogate_table(found, key), "value")
