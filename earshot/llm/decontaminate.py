@@ -85,9 +85,9 @@ def passes(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return found
 
 
-def placed(triples: np.ndarray, place: np.ndarray | int) -> np.ndarray:
-    """Hashes of word triples together with their places in an item."""
-    return grams.mix(triples + np.asarray(place).astype(np.uint64))
+def placed(triples: np.ndarray, place: np.ndarray | int, size: int) -> np.ndarray:
+    """Hashes of word triples together with their places in a piece and its number of words."""
+    return grams.mix(triples + (np.asarray(place) + size * 2 * PIECE).astype(np.uint64))
 
 
 def pieces(n: int) -> np.ndarray:
@@ -120,7 +120,7 @@ def item_keys(items: DataFrame) -> DataFrame:
                 for first, last in zip(cuts, cuts[1:]):
                     keys = window_keys(words, np.array([first]), int(last - first))[0]
                     own = grams.ngrams(words[first:last], np.array([0, last - first]), 3)[0]
-                    every = np.concatenate([keys, own, placed(own, np.arange(len(own)))]).astype(np.int64)
+                    every = np.concatenate([keys, own, placed(own, np.arange(len(own)), int(last - first))]).astype(np.int64)
                     kind = np.repeat(["key", "triple", "placed"], [len(keys), len(own), len(own)])
                     yield pa.RecordBatch.from_pydict({
                         "item_id": np.full(len(every), item), "n_words": np.full(len(every), n, np.int32), "key": every, "kind": pa.array(kind.tolist()),
@@ -158,28 +158,27 @@ def window_hits(docs: DataFrame, keys: DataFrame) -> DataFrame:
             # A triple equal to the one before it, as in stuttering text, tells no new start.
             hit[1:] &= (triples[1:] != triples[:-1]) | (row[1:] != row[:-1])
             triples, place, begin = triples[hit], place[hit], at[row[hit]]
-            heads = [np.zeros(0, np.int64)]
-            for k in range(int(sizes.max(initial=2)) - 2 if len(triples) else 0):
-                opens = passes(placed(triples, k), in_placed)
-                heads.append(np.maximum(place[opens] - k, begin[opens]))
-            heads = np.unique(np.concatenate(heads))
             # Texts are set apart by zeros, which windows at their ends run into.
             apart = np.zeros(len(words) + GAP * (batch.num_rows + 1), np.uint64)
             apart[np.arange(len(words)) + GAP * np.repeat(np.arange(batch.num_rows), np.diff(at))] = words
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a in range(0, len(heads), BLOCK):
-                some = heads[a:a + BLOCK]
-                doc = np.searchsorted(at, some, "right") - 1
-                for size in sizes.tolist():
-                    last = some + size
-                    enough = hits[np.minimum(last, at[doc + 1])] - hits[some] >= max(1, (1 - 3 * EDITS) * size - 3)
-                    chosen = np.flatnonzero(enough & (last <= at[doc + 1] + int(EDITS * size)))
-                    if len(chosen):
-                        found = window_keys(apart, some[chosen] + GAP * doc[chosen], size)
-                        which, sample = np.nonzero(passes(found, in_keys))
-                        rows = chosen[which]
-                        yield pa.RecordBatch.from_pydict({"doc_id": ids[doc[rows]], "key": found[which, sample].astype(np.int64),
-                                                          "place": some[rows] - at[doc[rows]]})
+            for size in sizes.tolist() if len(triples) else ():
+                heads = []
+                for k in range(size - 2):
+                    opens = passes(placed(triples, k, size), in_placed)
+                    heads.append(np.maximum(place[opens] - k, begin[opens]))
+                heads = np.unique(np.concatenate(heads))
+                doc = np.searchsorted(at, heads, "right") - 1
+                last = heads + size
+                enough = hits[np.minimum(last, at[doc + 1])] - hits[heads] >= max(1, (1 - 3 * EDITS) * size - 3)
+                chosen = np.flatnonzero(enough & (last <= at[doc + 1] + int(EDITS * size)))
+                for a in range(0, len(chosen), BLOCK):
+                    rows = chosen[a:a + BLOCK]
+                    found = window_keys(apart, heads[rows] + GAP * doc[rows], size)
+                    which, sample = np.nonzero(passes(found, in_keys))
+                    rows = rows[which]
+                    yield pa.RecordBatch.from_pydict({"doc_id": ids[doc[rows]], "key": found[which, sample].astype(np.int64),
+                                                      "place": heads[rows] - at[doc[rows]]})
 
     return docs.mapInArrow(windows, "doc_id long, key long, place long")
 
