@@ -9,6 +9,11 @@ with the same hash need a closer look, and their texts go to the same task.
 There a suffix array is built in two stages.  Starts whose byte is not larger than the next one are
 sorted directly; all others follow from those by one scan over the buckets of first bytes.  Equal
 strings are then neighbours, found by comparing common prefixes.
+
+A passage that very many documents share, each with its own surroundings, gives more different
+segments than one task can sort.  Such a crowd is spread by what its strings have in common around
+the smallest piece: first for blocks of neighbouring starts, then, where blocks with one core still
+differ, for every start.
 """
 
 from __future__ import annotations
@@ -26,14 +31,12 @@ from earshot.llm.common import saved, slices, utf8
 LENGTH = 400  # a multiple of 8
 PIECE = 64
 CHUNK_BYTES = 1 << 20
+BLOCK = 16  # neighbouring starts of a crowd that are compared together at first
 PLACE = (1 << 24) - 1
 
 
-def segments(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """Runs of string starts in one text that share their smallest piece hash.
-
-    ``loops`` marks runs in which a string may equal another of the same run.
-    """
+def smallest_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums and factors of ``data``, and each string's smallest piece hash and its first place."""
     window = length - PIECE + 1
     sums, back = grams.prefix_sums(data)
     pieces = grams.mix((sums[PIECE:] - sums[:-PIECE]) * back[:len(data) - PIECE + 1])
@@ -46,7 +49,15 @@ def segments(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     least = np.minimum(after[:n - window + 1], before[window - 1:n])
     starts = np.arange(len(least))
     place = starts + (((least & np.uint64(PLACE)).astype(np.int64) - starts) & PLACE)
-    key = pieces[place]
+    return sums, back, pieces[place], place
+
+
+def segments(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Runs of string starts in one text that share their smallest piece hash.
+
+    ``loops`` marks runs in which a string may equal another of the same run.
+    """
+    sums, back, key, place = smallest_pieces(data, length)
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     last = np.append(first[1:] - 1, len(key) - 1)
     context = grams.mix((sums[last + length] - sums[first]) * back[first] + (last - first).astype(np.uint64))
@@ -54,6 +65,28 @@ def segments(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
             "loops": place[first] != place[last]}
 
 
+def blocks_of_starts(data: np.ndarray, at: np.ndarray, length: int, width: int) -> dict[str, np.ndarray]:
+    """Runs of up to ``width`` starts within rows, by how far the smallest piece lies behind the start.
+
+    Equal strings have it at the same distance, so they lie in blocks with an equal ``core``: a hash of
+    the bytes that all strings of a block have in common.  Blocks with an equal ``whole`` are equal.
+    """
+    sums, back, _, place = smallest_pieces(data, length)
+    starts = np.arange(len(place))
+    row = np.searchsorted(at, starts, "right") - 1
+    starts = starts[starts + length <= at[row + 1]]
+    row, place = row[starts], place[starts]
+    block = (place - starts) // width
+    edge = np.flatnonzero((np.diff(row) != 0) | (np.diff(place) != 0) | (np.diff(block) != 0)) + 1
+    begin = np.concatenate([[0], edge])
+    first, last = starts[begin], starts[np.append(edge, len(starts)) - 1]
+    row, place, block = row[begin], place[begin], block[begin]
+    a, b = place - block * width, place - (block + 1) * width + 1 + length
+    core = grams.mix((sums[b] - sums[a]) * back[a] + block.astype(np.uint64))
+    whole = grams.mix((sums[last + length] - sums[first]) * back[first] + (place - first).astype(np.uint64))
+    return {"row": row, "a": first - at[row], "b": last - at[row], "core": core.view(np.int64), "whole": whole.view(np.int64)}
+
+
 def repeated_starts(raw: bytes, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     """Which positions of ``raw`` start a string that another one equals; only first..last of each range count."""
     text = np.frombuffer(raw, np.uint8)
@@ -105,8 +138,38 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2) - [0, 1]
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Starts of repeated strings by document: doc (a hash of id and text), first, last."""
+def crowd_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """Starts of repeated strings in crowded segments (key, context, bytes): key, context, a, b.
+
+    No group is gathered anywhere: strings meet as hashes, which are only counted.
+    """
+    def blocks(rows: DataFrame, width: int) -> DataFrame:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "bytes"):
+                found = blocks_of_starts(*utf8(batch.column(3)), length, width)
+                row = pa.array(found["row"])
+                yield pa.RecordBatch.from_pydict({
+                    "key": batch.column(0).take(row), "context": batch.column(1).take(row),
+                    "a": found["a"] + batch.column(2).to_numpy()[found["row"]], "b": found["b"] + batch.column(2).to_numpy()[found["row"]],
+                    "core": found["core"], "whole": found["whole"]})
+
+        parts = saved(rows.select("key", "context", "at", "bytes").mapInArrow(
+            split, "key long, context long, a long, b long, core long, whole long"), "crowd-blocks")
+        shared = parts.groupBy("key", "core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+        return parts.join(shared.filter("n > 1"), ["key", "core"]).select("key", "context", "a", "b", "differ")
+
+    coarse = saved(blocks(texts.withColumn("at", F.lit(0).cast("long")), BLOCK), "crowd-shared")
+    rest = texts.join(coarse.filter("differ"), ["key", "context"]).select(
+        "key", "context", F.col("a").alias("at"),
+        F.expr(f"substring(bytes, cast(a + 1 as int), cast(b - a + {length} as int))").alias("bytes"))
+    return coarse.filter("not differ").unionByName(blocks(rest, 1)).drop("differ")
+
+
+def repeated_runs(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Starts of repeated strings by document: doc (a hash of id and text), first, last.
+
+    Different segments with one piece hash are sorted together up to ``crowd_bytes``, and spread beyond.
+    """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,22 +189,24 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = F.struct("doc", "first", "last")
     contexts = saved(parts.groupBy("key", "context").agg(F.min(place).alias("place"), F.max(place).alias("other"), F.max("loops").alias("loops"))
                      .select("key", "context", "place", "loops", (F.col("place") != F.col("other")).alias("copied")), "contexts")
-    unclear = contexts.join(contexts.groupBy("key").agg(F.count("*").alias("n"), F.max("loops").alias("loop"))
-                            .filter("n > 1 or loop").select("key"), "key", "left_semi")
-    wanted = unclear.groupBy("place.doc").agg(F.collect_list(F.struct("key", "context", "place.first", "place.last")).alias("wanted"))
+    size = F.sum(F.col("place.last") - F.col("place.first") + length)
+    unclear = contexts.join(contexts.groupBy("key").agg(F.count("*").alias("n"), F.max("loops").alias("loop"), (size > crowd_bytes).alias("crowd"))
+                            .filter("n > 1 or loop").select("key", "crowd"), "key")
+    wanted = unclear.groupBy("place.doc").agg(F.collect_list(F.struct("key", "context", "place.first", "place.last", "crowd")).alias("wanted"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, at = utf8(batch.column(1))
             lists = batch.column(2)
             rows = lists.flatten()
-            key, context, first, last = (rows.field(i) for i in range(4))
+            key, context, first, last, crowd = (rows.field(i) for i in range(5))
             start = at[np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))]
             a, b = start + first.to_numpy(), start + last.to_numpy() + length
             texts = [data[i:j].tobytes() for i, j in zip(a, b)]
-            yield pa.RecordBatch.from_arrays([key, context, pa.array(texts, pa.binary())], names=["key", "context", "bytes"])
+            yield pa.RecordBatch.from_arrays([key, context, pa.array(texts, pa.binary()), crowd], names=["key", "context", "bytes", "crowd"])
 
-    texts = docs.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(extract, "key long, context long, bytes binary")
+    texts = saved(docs.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
+        extract, "key long, context long, bytes binary, crowd boolean"), "segment-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -167,22 +232,23 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if rows:
             yield finish(rows)
 
-    partly = (texts.repartition("key").sortWithinPartitions("key", "context")
+    partly = (texts.filter("not crowd").drop("crowd").repartition("key").sortWithinPartitions("key", "context")
               .mapInArrow(compare, "key long, context long, a long, b long"))
+    partly = partly.unionByName(crowd_repeats(texts.filter("crowd").drop("crowd").distinct(), length))
     whole = contexts.filter("copied").select("key", "context", F.lit(0).cast("long").alias("a"), F.expr("place.last - place.first").alias("b"))
     partly = partly.join(contexts.filter("copied").select("key", "context"), ["key", "context"], "left_anti")
     return parts.join(whole.unionByName(partly), ["key", "context"]).select(
         "doc", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Each document without the bytes of any ``length``-byte string that also starts elsewhere.
 
     Columns: doc_id, kept (binary; a cut can fall inside a character), n_bytes, n_removed, n_spans.
     Matches stay within documents and are judged on the input.  Null text counts as empty.  Rows
     that repeat both id and text are one document and don't count as each other's copies.
     """
-    spans = repeated_runs(docs, length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = repeated_runs(docs, length, crowd_bytes).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc")).join(spans, "doc", "left").select("doc_id", "text", "runs")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

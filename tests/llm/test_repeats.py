@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm.repeats import remove_repeats, repeated_starts
@@ -25,7 +26,8 @@ def brute(texts, n):
     return out
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd_bytes", [1 << 20, 2000])
+def test_removed_bytes_equal_brute_force(spark, crowd_bytes):
     rng = random.Random(1)
     prose = lambda n: "".join(rng.choices("abcde éü\n", k=n))
     passages = [prose(n) for n in (399, 400, 401, 700, 1500)]
@@ -39,7 +41,7 @@ def test_removed_bytes_equal_brute_force(spark):
     texts += [texts[10]] * 3
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + [rows[5]], "doc_id long, text string, first string").repartition(7)
-    got = sorted(remove_repeats(docs).withColumn("kept", F.col("kept")).collect())
+    got = sorted(remove_repeats(docs, crowd_bytes=crowd_bytes).withColumn("kept", F.col("kept")).collect())
     assert len(got) == len(rows) + 1
     want = brute(texts, 400)
     for r in got:
