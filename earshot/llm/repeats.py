@@ -166,7 +166,7 @@ def crowd_repeats(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Starts of repeated strings by document: doc (a hash of id and text), first, last.
+    """Starts of repeated strings: doc (a hash of id and text), runs (first and last starts); several rows a document.
 
     Different segments with one piece hash are sorted together up to ``crowd_bytes``, and spread beyond.
     """
@@ -235,10 +235,12 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHUN
     partly = (texts.filter("not crowd").drop("crowd").repartition("key").sortWithinPartitions("key", "context")
               .mapInArrow(compare, "key long, context long, a long, b long"))
     partly = partly.unionByName(crowd_repeats(texts.filter("crowd").drop("crowd").distinct(), length))
-    whole = contexts.filter("copied").select("key", "context", F.lit(0).cast("long").alias("a"), F.expr("place.last - place.first").alias("b"))
+    partly = partly.groupBy("key", "context").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
+    whole = contexts.filter("copied").select(
+        "key", "context", F.array(F.struct(F.lit(0).cast("long").alias("a"), F.expr("place.last - place.first").alias("b"))).alias("runs"))
     partly = partly.join(contexts.filter("copied").select("key", "context"), ["key", "context"], "left_anti")
     return parts.join(whole.unionByName(partly), ["key", "context"]).select(
-        "doc", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))
+        "doc", F.expr("transform(runs, r -> struct(first + r.a as first, first + r.b as last))").alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -248,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CHU
     Matches stay within documents and are judged on the input.  Null text counts as empty.  Rows
     that repeat both id and text are one document and don't count as each other's copies.
     """
-    spans = repeated_runs(docs, length, crowd_bytes).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = repeated_runs(docs, length, crowd_bytes).groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc")).join(spans, "doc", "left").select("doc_id", "text", "runs")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
