@@ -1,12 +1,14 @@
-"""Find licence notices by their likeness to known notices.
+"""Find licence notices by their likeness to known ones, wherever they stand in a text.
 
-A document's lines, and runs of neighbouring lines that look like parts of one notice, are compared
-with each template by the Dice coefficient of their word pairs: twice the pairs in common over the
-pairs in both.  Only templates of a similar size can reach the threshold, so the others are skipped.
+A stretch of a document is compared with a template by the Dice coefficient of their word pairs:
+twice the pairs in common over the pairs in both.  The coefficient bounds how long a stretch can be
+and how many pairs it must share, so a template is only tried where enough of its pairs lie close
+together, and lines or punctuation play no part.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -16,95 +18,104 @@ from pyspark.sql import functions as F
 
 from earshot.llm import grams
 from earshot.llm.common import slices, utf8
+from earshot.llm.licence_texts import NOTICES
 from earshot.llm.toxicity import BREAKS
 
 LEAST_DICE = 0.8
 
-NOTICES = {  # short notices in common use, by SPDX licence name
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "This project is licensed under the Apache License 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-            "Software, and to permit persons to whom the Software is furnished to do so"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License v3.0.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "Licensed under the GNU General Public License v2.0."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license "
-                     "that can be found in the LICENSE file."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0-1.0": ["Released into the public domain under CC0 1.0."],
-}
-
-
-def word_pairs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of neighbouring words within each range of bytes, and where each range's pairs start."""
+
+def word_pairs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word and the one behind it, and the first and last-plus-one bytes of all words."""
     first, last = grams.runs(BREAKS[data], at)
-    return grams.ngrams(grams.hash_runs(grams.LOWER[data], first, last), np.searchsorted(first, at), 2)
+    hashes = grams.hash_runs(grams.LOWER[data], first, last)
+    return (grams.combine([hashes[:-1], hashes[1:]]) if len(hashes) > 1 else hashes[:0]), first, last
+
+
+def likeliest_end(pairs: list[int], template: Counter) -> tuple[float, int, int]:
+    """The coefficient, pairs in common and length of the beginning of ``pairs`` most like ``template``."""
+    left, size, shared, best = dict(template), template.total(), 0, (0.0, 0, 0)
+    for length, pair in enumerate(pairs, 1):
+        if left.get(pair):
+            left[pair] -= 1
+            shared += 1
+            best = max(best, (2 * shared / (length + size), shared, length))
+    return best
+
+
+def stretches(pairs: np.ndarray, places: np.ndarray, template: Counter, least_dice: float) -> Iterator[tuple[int, float, int, int]]:
+    """Stretches like ``template``: shared pairs, coefficient, first and last pair; they don't overlap.
+
+    ``places`` are the positions in ``pairs`` that hold one of the template's pairs.
+    """
+    size = template.total()
+    least, most = int(np.ceil(size * least_dice / (2 - least_dice) - 1e-9)), int(size * (2 - least_dice) / least_dice + 1e-9)
+    starts = np.flatnonzero(np.searchsorted(places, places + most) - np.arange(len(places)) >= least)
+    k = 0
+    while k < len(starts):
+        near = starts[k:np.searchsorted(places[starts], places[starts[k]] + most)]
+        ends = np.arange(near[0], np.searchsorted(places, places[near[-1]] + most))
+        length = places[ends] - places[near][:, None] + 1
+        # Every template pair counts here, however often it comes, so no coefficient is above its bound.
+        shared = np.minimum(ends - near[:, None] + 1, size)
+        bound = np.where((length > 0) & (length <= most), 2 * shared / (np.maximum(length, 1) + size), 0).max(axis=1)
+        best, first = (0.0, 0, 0), 0
+        for i in np.argsort(-bound, kind="stable"):
+            if bound[i] < least_dice or bound[i] <= best[0]:
+                break
+            start = int(places[near[i]])
+            found = likeliest_end(pairs[start:start + most].tolist(), template)
+            if found[0] > best[0]:
+                best, first = found, start
+        if best[0] >= least_dice:
+            yield best[1], best[0], first, first + best[2] - 1
+            k = int(np.searchsorted(places[starts], first + best[2]))
+        else:
+            k += len(near)
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, least_dice: float = LEAST_DICE) -> DataFrame:
     """Notices found in the texts: doc_id, license, dice, line (from 0), n_lines.
 
-    Each line belongs to at most one notice, the likeliest (on a tie the first by name).  Null and
-    empty texts have none; repeated rows are each reported.
+    Of overlapping finds the one that shares most word pairs with its template stays (on a tie the
+    likeliest, then the first by name).  Null and empty texts have none; repeated rows are each reported.
     """
     templates = []
     for name in sorted(notices):
         for text in notices[name]:
             raw = np.frombuffer(text.encode(), np.uint8)
-            templates.append((name, frozenset(word_pairs(raw, np.array([0, len(raw)]))[0].tolist())))
+            templates.append((name, Counter(word_pairs(raw, np.array([0, len(raw)]))[0].tolist())))
     known = np.array(sorted(set().union(*(t for _, t in templates))), np.uint64)
-
-    def best(pairs: frozenset) -> tuple[float, str]:
-        least, most = len(pairs) * least_dice / (2 - least_dice), len(pairs) * (2 - least_dice) / least_dice
-        scores = [(2 * len(pairs & t) / (len(pairs) + len(t)), name) for name, t in templates if least <= len(t) <= most]
-        return max(scores, key=lambda s: s[0], default=(0.0, ""))
+    member = np.array([[pair in t for pair in known.tolist()] for _, t in templates])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, at = utf8(batch.column(1))
-            lines = np.union1d(np.flatnonzero(data == 10) + 1, at)
-            pairs, starts = word_pairs(data, lines)
+            pairs, first, last = word_pairs(data, at)
+            if not len(pairs):
+                continue
+            owner = np.searchsorted(at, first, "right") - 1
             slot = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            hits = np.concatenate([[0], np.cumsum(known[slot] == pairs)])
-            size, shared = np.diff(starts), hits[starts[1:]] - hits[starts[:-1]]
-            owner = np.searchsorted(at, lines[:-1], "right") - 1
-            likely = np.flatnonzero((shared > 0) & (shared >= 0.3 * size))
+            hits = np.flatnonzero((known[slot] == pairs) & (owner[1:] == owner[:-1]))
             found = []
-            if not len(likely):
-                continue
-            # Runs of likely lines next to each other in one document, longest first, then single lines.
-            for run in np.split(likely, np.flatnonzero((np.diff(likely) > 1) | (np.diff(owner[likely]) > 0)) + 1):
-                options = [(run[0], run[-1] + 1)] * (len(run) > 1) + [(k, k + 1) for k in run]
-                scored = [(*best(frozenset(pairs[starts[a]:starts[b]].tolist())), a, b) for a, b in options]
-                if len(run) > 1 and scored[0][0] >= max(least_dice, *(s[0] for s in scored[1:])):
-                    scored = scored[:1]
-                elif len(run) > 1:
-                    scored = scored[1:]
-                found += [s for s in scored if s[0] >= least_dice]
-            if found:
-                dice, names, first, last = (np.array(x) for x in zip(*found))
-                own = owner[first]
+            for (name, template), has in zip(templates, member):
+                places = hits[has[slot[hits]]]
+                for row in np.split(places, np.flatnonzero(np.diff(owner[places])) + 1) if len(places) else []:
+                    found += [(-shared, -score, name, a, b) for shared, score, a, b in stretches(pairs, row, template, least_dice)]
+            taken = np.zeros(len(first), bool)
+            kept = []
+            for _, score, name, a, b in sorted(found):
+                if not taken[a:b + 2].any():
+                    taken[a:b + 2] = True
+                    kept.append((a, b, name, -score))
+            if kept:
+                a, b, names, scores = zip(*sorted(kept))
+                breaks = np.flatnonzero(data == 10)
+                own = owner[list(a)]
+                line = np.searchsorted(breaks, first[list(a)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(own)), pa.array(names.tolist()), pa.array(dice.astype(float)),
-                     pa.array((first - np.searchsorted(lines, at[own])).astype(np.int32)), pa.array((last - first).astype(np.int32))],
+                    [batch.column(0).take(pa.array(own)), pa.array(names), pa.array(scores, pa.float64()),
+                     pa.array((line - np.searchsorted(breaks, at[own])).astype(np.int32)),
+                     pa.array((np.searchsorted(breaks, last[np.array(b) + 1]) - line + 1).astype(np.int32))],
                     names=["doc_id", "license", "dice", "line", "n_lines"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

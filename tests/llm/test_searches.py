@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import numpy as np
 
 from earshot.llm.decontaminate import find_leaks
-from earshot.llm.licences import NOTICES, find_notices
+from earshot.llm.licence_texts import NOTICES
+from earshot.llm.licences import find_notices, stretches
 
 WORDS = [f"{a}{b}" for a in ("an", "the", "on", "wi", "ret", "so") for b in ("ra", "no", "li", "ke", "du", "mo", "st")]
 
@@ -103,3 +107,32 @@ def test_every_notice_is_named_and_prose_is_not(spark):
     want.add((100, "MIT", 1, -(-len(words) // 13)))
     got = find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license, r.line, r.n_lines) for r in got} == want and len(got) == len(want)
+
+
+def test_notices_are_found_inside_lines_and_over_many(spark):
+    rng = random.Random(8)
+    mit, isc, bsd = NOTICES["MIT"][-1], NOTICES["ISC"][-1], NOTICES["BSD-3-Clause"][-1]
+    docs = [(1, f"Copyright (c) 2020 Ann Example {mit}"), (2, f"{prose(rng, 30)} {isc} {prose(rng, 30)}"),
+            (3, "\n * ".join([prose(rng, 5), *(bsd[k:k + 300] for k in range(0, len(bsd), 300))])),
+            (4, f"{prose(rng, 12)}. Released under the MIT License. {prose(rng, 12)}"),
+            (5, f"{isc}\n\n{mit}\n{isc}"), (6, "the software " * 5000), (7, "This license document is about the terms of use.")]
+    got = find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in sorted(got, key=lambda r: (r.doc_id, r.line))] == [
+        (1, "MIT"), (2, "ISC"), (3, "BSD-3-Clause"), (4, "MIT"), (5, "ISC"), (5, "MIT"), (5, "ISC")]
+    assert find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def dice(a, b):
+    return 2 * (a & b).total() / (a.total() + b.total())
+
+
+def test_stretches_reach_what_trying_every_stretch_finds():
+    rng = random.Random(9)
+    for _ in range(300):
+        template = Counter(rng.choices(range(6), k=rng.randint(3, 9)))
+        pairs = np.array(rng.choices(range(12), k=rng.randint(1, 40)))
+        places = np.flatnonzero(np.isin(pairs, list(template)))
+        every = [dice(Counter(pairs[a:b + 1].tolist()), template) for a in places for b in places if a <= b]
+        found = list(stretches(pairs, places, template, 0.8))
+        assert bool(found) == (max(every, default=0) >= 0.8)
+        assert all(score == dice(Counter(pairs[a:b + 1].tolist()), template) >= 0.8 for _, score, a, b in found)
