@@ -1,10 +1,14 @@
 """Approximate nearest neighbours by inner product, with one navigable graph per shard.
 
-Vectors are dealt to shards of a fixed size.  In each shard every node gets a random top level, and
-on each level it links to near nodes that lie in different directions; links are kept as flat
-arrays of node numbers.  A search goes down from the few nodes of the top level, then keeps the
-best nodes seen on the bottom level and follows their links until none of them is new.  Every query
-searches every shard, and the shards' results are merged by exact scores.
+Similar vectors share a cell, and a cell of many vectors is dealt to several shards.  In each shard
+every node gets a random top level, and enters the levels below it by searching the graph built so
+far; on each level it links to near nodes that lie in different directions.  Links are kept as flat
+arrays of node numbers.  A search goes down from the top level, then keeps the best nodes seen on
+the bottom level and follows their links until none of them is new.
+
+A query only searches the cells that suit it best.  How many it needs is measured: a few queries
+are compared with every vector, and all queries then take as many cells as held the neighbours of
+those.  The shards' results are merged by exact scores.
 
 Inner products become distances by one more coordinate, which gives all vectors equal length.
 Equal vectors share a node, so ties are complete.
@@ -12,10 +16,13 @@ Equal vectors share a node, so ties are complete.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,72 +32,100 @@ from earshot.llm.common import saved
 @dataclass(frozen=True)
 class GraphSettings:
     shard_rows: int = 8192
-    links: int = 16  # chosen links a node has on a level; as many may point back at it
-    near: int = 48  # nearest nodes that links are chosen from
-    beam: int = 96  # best nodes kept during a search
+    links: int = 16  # links that a new node chooses on a level; it holds up to twice as many
+    near: int = 64  # nearest nodes that links are chosen from
+    beam: int = 160  # best nodes kept during a search
+    together: int = 256  # nodes that enter a graph at a time
     block: int = 2048  # queries that one task takes through one shard
+    most_cells: int = 4096
+    fit_rows: int = 65536  # about as many vectors are sampled to place the cells
+    trials: int = 200  # queries compared with every vector to find how many cells a query needs
+    recall: float = 0.98  # share of those queries' neighbours that the cells must hold
+
 
+def _choose(vectors: np.ndarray, nodes: np.ndarray, options: np.ndarray, width: int) -> np.ndarray:
+    """For each node, up to ``width`` of its options: near ones in different directions, then the nearest others.
 
-def _links(vectors: np.ndarray, s: GraphSettings) -> np.ndarray:
-    """Neighbour numbers of each node, ``2 * links`` wide; a node's own number fills unused places."""
-    n, near = len(vectors), min(s.near, len(vectors) - 1)
-    out = np.tile(np.arange(n, dtype=np.int32)[:, None], 2 * s.links)
-    if near < 1:
-        return out
-    back: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for a in range(0, n, 256):
-        like = vectors[a:a + 256] @ vectors.T
-        rows = np.arange(len(like))
-        like[rows, rows + a] = -np.inf
-        order = np.argpartition(-like, near - 1, axis=1)[:, :near]
-        close = np.take_along_axis(like, order, 1)
-        rank = np.argsort(-close, axis=1, kind="stable")
-        order, close = np.take_along_axis(order, rank, 1), np.take_along_axis(close, rank, 1)
-        between = vectors[order] @ vectors[order].transpose(0, 2, 1)
-        kept = np.zeros_like(close, bool)
-        for j in range(near):  # a node is linked if it is nearer to this one than to any linked before
-            rival = np.where(kept, between[:, j, :], -np.inf).max(axis=1)
-            kept[:, j] = (close[:, j] > rival) & (kept.sum(axis=1) < s.links)
-        first = np.argsort(~kept, axis=1, kind="stable")[:, :s.links]  # the nearest others fill free places
-        chosen = np.take_along_axis(order, first, 1)
-        out[a:a + len(like), :chosen.shape[1]] = chosen
-        back.append((chosen.ravel(), np.repeat(rows + a, chosen.shape[1]), np.take_along_axis(close, first, 1).ravel()))
-    to, from_, like = (np.concatenate(x) for x in zip(*back))
-    order = np.lexsort((-like, to))
-    to, from_ = to[order], from_[order]
-    place = np.arange(len(to)) - np.searchsorted(to, to)
-    fits = place < s.links
-    out[to[fits], s.links + place[fits]] = from_[fits]
+    A node's own number among the options, and in the result, marks an unused place.
+    """
+    out = np.tile(nodes[:, None], width)
+    step = max(1, (1 << 23) // (options.shape[1] * vectors.shape[1]))
+    for a in range(0, len(nodes), step):
+        own, some = nodes[a:a + step, None], options[a:a + step]
+        near = vectors[some]
+        like = np.where(some == own, -np.inf, np.einsum("nd,nkd->nk", vectors[own[:, 0]], near))
+        between = near @ near.transpose(0, 2, 1)
+        kept, rival, rows = np.zeros_like(like, bool), np.full_like(like, -np.inf), np.arange(len(some))
+        for x in np.argsort(-like, axis=1, kind="stable").T:  # linked if nearer to the node than to any option linked before
+            kept[rows, x] = new = like[rows, x] > rival[rows, x]
+            rival[new] = np.maximum(rival[new], between[rows[new], x[new]])
+        first = np.lexsort((-like, ~kept), axis=1)[:, :width]
+        out[a:a + step, :first.shape[1]] = np.take_along_axis(some, first, 1)
     return out
 
 
-def build_graph(vectors: np.ndarray, s: GraphSettings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Levels from the top down: the level's nodes, and their neighbours as positions among them."""
+def _level(vectors: np.ndarray, upper: list[np.ndarray], s: GraphSettings) -> np.ndarray:
+    """Links of one level, whose nodes enter in order; ``upper`` holds the finished levels above it."""
+    n = len(vectors)
+    links = np.tile(np.arange(n, dtype=np.int32)[:, None], 2 * s.links)
+    for a in range(0, n, s.together):
+        new = np.arange(a, min(n, a + s.together))
+        like = vectors[new] @ vectors[new].T
+        options = np.tile(new, (len(new), 1))
+        if a:
+            above = upper if upper and len(upper[-1]) <= a else []
+            found = search_graph(vectors[:a], [*above, links[:a]], vectors[new], s.near)
+            scores = np.einsum("nd,nkd->nk", vectors[new], vectors[found])
+            like = np.concatenate([like, np.where(found < 0, -np.inf, scores)], axis=1)
+            options = np.concatenate([options, np.where(found < 0, new[:, None], found)], axis=1)
+        if like.shape[1] > s.near:
+            options = np.take_along_axis(options, np.argpartition(-like, s.near, axis=1)[:, :s.near + 1], 1)
+        chosen = _choose(vectors, new, options, s.links)
+        links[new, :s.links] = chosen
+        # The chosen nodes link back, and choose anew among all that they are linked with.
+        to, from_ = chosen.ravel(), np.repeat(new, s.links)
+        to, from_ = to[to != from_], from_[to != from_]
+        order = np.lexsort((-np.einsum("nd,nd->n", vectors[to], vectors[from_]), to))
+        to, from_ = to[order], from_[order]
+        place = np.arange(len(to)) - np.searchsorted(to, to)
+        to, from_, place = (x[place < s.links] for x in (to, from_, place))
+        nodes, row = np.unique(to, return_inverse=True)
+        back = np.tile(nodes[:, None], s.links)
+        back[row, place] = from_
+        known = (back[:, :, None] == links[nodes][:, None]).any(axis=2)
+        links[nodes] = _choose(vectors, nodes, np.concatenate([links[nodes], np.where(known, nodes[:, None], back)], axis=1), 2 * s.links)
+    return links
+
+
+def build_graph(vectors: np.ndarray, s: GraphSettings) -> tuple[np.ndarray, list[np.ndarray]]:
+    """An order of the vectors, and the links of each level from the top down.
+
+    Links are places in that order.  Nodes of high levels come first, so each level holds the first so many.
+    """
     top = np.random.default_rng(len(vectors)).geometric(1 - 1 / s.links, len(vectors)) - 1
-    levels = []
+    order = np.argsort(-top, kind="stable")
+    vectors, levels = vectors[order], []
     for level in range(int(top.max()), -1, -1):
-        nodes = np.flatnonzero(top >= level)
-        levels.append((nodes, _links(vectors[nodes], s)))
-    return levels
+        levels.append(_level(vectors[:np.count_nonzero(top >= level)], levels, s))
+    return order, levels
 
 
-def search_graph(vectors: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray,
-                 beam: int) -> np.ndarray:
+def search_graph(vectors: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, beam: int) -> np.ndarray:
     """Nodes near each query, best first, ``beam`` of them or all; -1 fills unused places."""
     n, rows = len(vectors), np.arange(len(queries))
     if n <= beam:
         return np.argsort(-(queries @ vectors.T), axis=1, kind="stable")
-    at = np.full(len(queries), levels[0][0][0])
-    for nodes, links in levels[:-1]:
+    at = np.zeros(len(queries), np.int64)
+    for links in levels[:-1]:
         while True:
-            options = nodes[links[np.searchsorted(nodes, at)]]
+            options = links[at]
             like = np.einsum("qd,qkd->qk", queries, vectors[options])
             best = like.argmax(axis=1)
             better = like[rows, best] > np.einsum("qd,qd->q", queries, vectors[at])
             if not better.any():
                 break
             at = np.where(better, options[rows, best], at)
-    links = levels[-1][1]
+    links = levels[-1]
     found = np.full((len(queries), beam), -1, np.int64)
     like = np.full((len(queries), beam), -np.inf, np.float32)
     done = np.ones((len(queries), beam), bool)
@@ -125,6 +160,26 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _cells_needed(nodes: DataFrame, asked: np.ndarray, centres: np.ndarray, k: int, share: float) -> int:
+    """How many of its best cells a query must search to meet ``share`` of the ``k`` nearest nodes, by exact search."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores, cells = np.zeros((len(asked), 0)), np.zeros((len(asked), 0), np.int64)
+        for batch in batches:
+            if len(batch):
+                scores = np.concatenate([scores, asked @ np.stack(batch.embedding.to_numpy()).T], axis=1)
+                cells = np.concatenate([cells, np.tile(batch.cell.to_numpy(), (len(asked), 1))], axis=1)
+                best = np.argsort(-scores, axis=1)[:, :k]
+                scores, cells = np.take_along_axis(scores, best, 1), np.take_along_axis(cells, best, 1)
+        yield pd.DataFrame({"query": np.repeat(np.arange(len(asked)), scores.shape[1]), "score": scores.ravel(), "cell": cells.ravel()})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    near = (nodes.select("cell", "embedding").mapInPandas(scan, "query int, score double, cell int")
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query", "cell").collect())
+    place = np.argsort(np.argsort(-(asked @ centres.T), axis=1), axis=1)
+    places = np.sort([place[r.query, r.cell] for r in near])
+    return int(places[int(np.ceil(share * len(places))) - 1]) + 1
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSettings | None = None) -> DataFrame:
     """Each query's ``k`` nearest rows of ``vectors`` (vec_id, embedding): query_id, rank, vec_id, score.
 
@@ -133,42 +188,69 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSe
     length isn't the table's most frequent one.  Rows repeated in full count once.
     """
     s = settings or GraphSettings()
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding")).filter(
-        F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    size, count, longest = rows.agg(F.mode(F.size("embedding"), True), F.count("*"), F.max(length)).first()
+    norm = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
+    rows = vectors.withColumn("earshot_query", is_query).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
+        F.col("earshot_query").alias("asks")).filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    size, count, longest = rows.agg(F.mode(F.size("embedding"), True), F.count("*"), F.max(F.sqrt(norm))).first()
     count, size, longest = count or 0, size or 0, longest or 0.0
-    n_shards = max(1, -(-count // s.shard_rows))
-    rows = rows.filter(F.size("embedding") == size).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    rows = rows.filter(F.size("embedding") == size)
+    n_cells = min(s.most_cells, -(-count // s.shard_rows))
+
+    # A vector's k + 1 smallest ids are all that any query can need of it.
+    ids = Window.partitionBy("embedding").orderBy("vec_id")
+    nodes = (rows.select("vec_id", "embedding").distinct().withColumn("place", F.row_number().over(ids)).filter(F.col("place") <= k + 1)
+             .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    queries = rows.filter("asks").select("vec_id", "embedding").distinct()
+    centres, probes = np.zeros((1, size)), 1
+    if n_cells > 1:
+        # Scaled so that all have length 1, as in the graphs.
+        level = array_to_vector(F.concat(F.transform("embedding", lambda x: x / longest),
+                                         F.array(F.sqrt(F.greatest(F.lit(0.0), 1 - norm / longest**2)))))
+        sample = rows.filter(F.pmod(F.xxhash64("embedding"), F.lit(max(1, count // s.fit_rows))) == 0).select("embedding").distinct()
+        model = KMeans(k=n_cells, initMode="random", maxIter=8, seed=1, featuresCol="level", predictionCol="cell").fit(
+            saved(sample.select(level.alias("level")), "cell-sample"))
+        centres = np.array(model.clusterCenters())[:, :size]
+        nodes = saved(model.transform(nodes.withColumn("level", level)).select("cell", "ids", "embedding"), "cells")
+        trials = queries.orderBy(F.xxhash64("vec_id")).limit(s.trials).collect()
+        if trials:
+            probes = _cells_needed(nodes, np.array([r.embedding for r in trials]), centres, k, s.recall)
+    else:
+        nodes = saved(nodes.select(F.lit(0).alias("cell"), "ids", "embedding"), "cells")
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                best = np.argsort(-(np.stack(batch.embedding.to_numpy()) @ centres.T), axis=1)[:, :probes]
+                yield batch.assign(cells=list(best.astype(np.int32)))
+
+    asked = saved(queries.mapInPandas(route, "vec_id long, embedding array<double>, cells array<int>")
+                  .select("vec_id", "embedding", F.explode("cells").alias("cell")), "routes")
+    parts = lambda table, rows, name: table.groupBy("cell").agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+    cells = F.broadcast(parts(nodes, s.shard_rows, "shards").join(parts(asked, s.block, "blocks"), "cell"))  # at most most_cells rows
+    each = lambda n, name: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(name)
+    level_vectors = lambda raw: (np.column_stack([raw, np.sqrt(np.maximum(longest**2 - np.square(raw).sum(axis=1), 0))]) / longest).astype(np.float32)
 
     def index(part: pd.DataFrame) -> pd.DataFrame:
-        raw, node = np.unique(np.stack(part.embedding.to_numpy()), axis=0, return_inverse=True)
-        extra = np.sqrt(np.maximum(longest**2 - np.square(raw).sum(axis=1), 0))
-        scaled = (np.column_stack([raw, extra]) / longest).astype(np.float32)
-        order = np.lexsort((part.vec_id, node.ravel()))
-        levels = build_graph(scaled, s)
+        raw = np.stack(part.embedding.to_numpy())
+        order, levels = build_graph(level_vectors(raw), s)
+        ids = part.ids.to_numpy()[order]
         return pd.DataFrame({
-            "shard": part.shard.iloc[:1], "nodes": [node.ravel()[order].astype(np.int32).tobytes()],
-            "ids": [part.vec_id.to_numpy(np.int64)[order].tobytes()], "vectors": [raw.tobytes()], "scaled": [scaled.tobytes()],
-            "levels": [[np.concatenate([[len(a)], a, b.ravel()]).astype(np.int32).tobytes() for a, b in levels]]})
+            "cell": part.cell.iloc[:1], "shard": part.shard.iloc[:1], "ids": [np.concatenate(ids).astype(np.int64).tobytes()],
+            "starts": [np.cumsum([0, *map(len, ids)]).astype(np.int64).tobytes()], "vectors": [raw[order].tobytes()],
+            "levels": [[x.astype(np.int32).tobytes() for x in levels]]})
 
-    graphs = saved(rows.groupBy("shard").applyInPandas(
-        index, "shard int, nodes binary, ids binary, vectors binary, scaled binary, levels array<binary>"), "graphs")
-    queries = rows.filter(is_query).select("vec_id", "embedding").distinct()
-    n_blocks = max(1, -(-queries.count() // s.block))
-    each = lambda column, n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(column)
-    asked = queries.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"), each("shard", n_shards))
+    dealt = nodes.join(cells, "cell").select("cell", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int").alias("shard"), "ids", "embedding")
+    graphs = saved(dealt.repartition(max(1, -(-count // s.shard_rows)) * 2, "cell", "shard").groupBy("cell", "shard").applyInPandas(
+        index, "cell int, shard int, ids binary, starts binary, vectors binary, levels array<binary>"), "graphs")
 
     def search(batch: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         if batch.empty or graph.empty:
             return none
         g = graph.iloc[0]
-        raw, scaled = (np.frombuffer(g[c], t).reshape(-1, w) for c, t, w in (("vectors", float, size), ("scaled", np.float32, size + 1)))
-        ids, nodes = np.frombuffer(g.ids, np.int64), np.frombuffer(g.nodes, np.int32)
-        starts = np.searchsorted(nodes, np.arange(len(raw) + 1))
-        levels = [(x[1:1 + x[0]], x[1 + x[0]:].reshape(x[0], -1)) for x in (np.frombuffer(x, np.int32) for x in g.levels)]
+        raw, ids, starts = np.frombuffer(g.vectors).reshape(-1, size), np.frombuffer(g.ids, np.int64), np.frombuffer(g.starts, np.int64)
+        scaled, levels = level_vectors(raw), [np.frombuffer(x, np.int32).reshape(-1, 2 * s.links) for x in g.levels]
         out = []
         for a in range(0, len(batch), 256):
             part = batch.iloc[a:a + 256]
@@ -176,15 +258,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSe
             found = search_graph(scaled, levels, np.pad(wanted, ((0, 0), (0, 1))).astype(np.float32), max(s.beam, 2 * k))
             for query, vector, near in zip(part.vec_id, wanted, found):
                 near = near[near >= 0]
-                scores = raw[near] @ vector
-                places = [np.arange(starts[x], min(starts[x + 1], starts[x] + k + 1)) for x in near]
-                mine, score = ids[np.concatenate(places)], np.repeat(scores, [len(p) for p in places])
+                mine = np.concatenate([ids[starts[x]:starts[x + 1]] for x in near])
+                score = np.repeat(raw[near] @ vector, starts[near + 1] - starts[near])
                 mine, score = mine[mine != query], score[mine != query]
                 best = np.lexsort((mine, -score))[:k]
                 out.append(pd.DataFrame({"query_id": query, "vec_id": mine[best], "score": score[best]}))
         return pd.concat([none, *out]).astype({"query_id": "int64", "vec_id": "int64"})
 
-    found = asked.groupBy("shard", "block").cogroup(graphs.select("*", each("block", n_blocks)).groupBy("shard", "block")).applyInPandas(
+    key = ["cell", "shard", "block"]
+    asked = asked.join(cells, "cell").select("vec_id", "embedding", "cell", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"),
+                                             each("shards", "shard"))
+    found = asked.groupBy(*key).cogroup(graphs.join(cells, "cell").select(*graphs.columns, each("blocks", "block")).groupBy(*key)).applyInPandas(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
