@@ -156,7 +156,9 @@ def crowd_repeats(texts: DataFrame, length: int) -> DataFrame:
         parts = saved(rows.select("key", "context", "at", "bytes").mapInArrow(
             split, "key long, context long, a long, b long, core long, whole long"), "crowd-blocks")
         shared = parts.groupBy("key", "core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-        return parts.join(shared.filter("n > 1"), ["key", "core"]).select("key", "context", "a", "b", "differ")
+        # Saved first: Spark can then split the blocks of a very common core over several tasks of the join.
+        shared = saved(shared.filter("n > 1").drop("n"), "crowd-cores")
+        return parts.join(shared, ["key", "core"]).select("key", "context", "a", "b", "differ")
 
     coarse = saved(blocks(texts.withColumn("at", F.lit(0).cast("long")), BLOCK), "crowd-shared")
     rest = texts.join(coarse.filter("differ"), ["key", "context"]).select(
