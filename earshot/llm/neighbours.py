@@ -31,7 +31,7 @@ from earshot.llm.common import saved
 
 @dataclass(frozen=True)
 class GraphSettings:
-    shard_rows: int = 8192
+    shard_rows: int = 8192  # vectors of a usual shard; one holds up to about twice as many
     links: int = 16  # links that a new node chooses on a level; it holds up to twice as many
     near: int = 64  # nearest nodes that links are chosen from
     beam: int = 160  # best nodes kept during a search
@@ -227,7 +227,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSe
     asked = saved(queries.mapInPandas(route, "vec_id long, embedding array<double>, cells array<int>")
                   .select("vec_id", "embedding", F.explode("cells").alias("cell")), "routes")
     parts = lambda table, rows, name: table.groupBy("cell").agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
-    cells = F.broadcast(parts(nodes, s.shard_rows, "shards").join(parts(asked, s.block, "blocks"), "cell"))  # at most most_cells rows
+    cells = F.broadcast(parts(nodes, 2 * s.shard_rows, "shards").join(parts(asked, s.block, "blocks"), "cell"))  # at most most_cells rows
     each = lambda n, name: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(name)
     level_vectors = lambda raw: (np.column_stack([raw, np.sqrt(np.maximum(longest**2 - np.square(raw).sum(axis=1), 0))]) / longest).astype(np.float32)
 
