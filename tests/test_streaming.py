@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from earshot.config import work_path
+from earshot.operators.backends import ChecksumSpeech, checksum_word
 from earshot.schemas import FEED_CHUNKS
 from earshot.plans import jobs
 from earshot.plans.screen import Services, transcripts_from_chunks
@@ -205,3 +209,42 @@ def test_chained_windows_golden_case_with_a_late_row(spark):
     assert emitted() == [("s", 0, "AB C D"), ("s", 20, "E")]
     dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
     assert dropped == 1
+
+
+class _HeardSamples(ChecksumSpeech):
+    """Counts the samples it hears."""
+
+    def connect(self):
+        reply = super().connect()
+
+        def call(request):
+            self.heard.add(len(request))
+            return reply(request)
+
+        return call
+
+
+def test_arrival_clock_hears_a_backlog_in_portions(spark):
+    speech = _HeardSamples()
+    speech.heard = spark.sparkContext.accumulator(0)
+    base, folder = work_path(spark, "arrival-test"), data_dir("sf0.001")
+    settings = sjobs.StreamSettings(feed_dir=folder, clock="arrival", services=Services(speech=speech), arrival_portion_bytes=1)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 80)
+    try:
+        sjobs.screen_by_arrival(spark, settings, base)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    chunks = sjobs.landed_chunks(spark, f"{base}/out")
+    assert speech.heard.value == chunks.select(F.sum(F.size("audio_data"))).first()[0]
+    portions = spark.read.text(f"{base}/checkpoint/screen/sources/0").filter("value LIKE '{%'")
+    assert portions.select(F.get_json_object("value", "$.batchId")).distinct().count() == len(chunks.inputFiles()) > 1
+
+
+def test_checksum_of_long_audio_needs_little_memory():
+    audio = (np.arange(3_000_000) % 60_000 - 30_000).astype(np.float32) / 32768
+    tracemalloc.start()
+    word = checksum_word(audio)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert word == f"w{sum((i % 60_000 - 30_000) * (i + 1) for i in range(3_000_000)) % 17:02d}"
+    assert peak < audio.nbytes / 2
