@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -91,3 +92,13 @@ def test_words_with_closing_signs_are_encoded_like_the_whole_text():
     want = [whole.encode(t, add_special_tokens=False).ids + [2] for t in texts]
     got = [list(memoryview(ids).cast("I")) for ids in _Pieces(vocabulary_text(None)).encode(texts, 2)]
     assert got == want
+
+
+def test_encoding_keeps_to_the_calling_thread():
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("aetinshor", k=9)) for _ in range(60_000))
+    pieces = token_files._Pieces(bpe.vocabulary_text())
+    own, all_threads = time.thread_time(), time.process_time()
+    pieces.encode([text], 2)
+    own, all_threads = time.thread_time() - own, time.process_time() - all_threads
+    assert all_threads < 1.3 * own
