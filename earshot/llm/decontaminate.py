Benchmark leaks: move only the texts of documents that may hold a leak

Symptom: op4_benchmark_leaks shuffled more than it read: the text of every document went through the join that brings possible leaks to their documents.
Evidence: Of 256,410 documents in 0.51 GB, fewer than 7,000 have a possible leak, yet that join's exchange wrote 563 of the 566 MB shuffled.
Fix: Possible leaks are saved once, and a semi-join on marks for their document ids leaves out other documents before the exchange. The marks are broadcast and take at most 2**20 rows, however many ids there are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 510 -> 491 s, shuffle 0.69 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3702 -> 3234 s, shuffle 6.86 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 76 -> 77 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 321 -> 251 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 37 -> 37 MB.

@@ -183,6 +183,17 @@ def window_hits(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.mapInArrow(windows, "doc_id long, key long, place long")
 
 
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    The ids are broadcast as marks, 64 to a row, at places that their hashes give.  However many ids there are, that
+    is at most 2**20 rows; a million ids let 1.5 % of the other documents through.
+    """
+    place, mark = F.expr("shiftrightunsigned(xxhash64(doc_id), 44)"), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    marks = ids.groupBy(place.alias("at")).agg(F.bit_or(mark).alias("marks"))
+    return docs.join(F.broadcast(marks), (place == F.col("at")) & (F.col("marks").bitwiseAND(mark) != 0), "left_semi")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and an item it repeats: doc_id, item_id, n_words, edits.
 
@@ -195,9 +206,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     keys = saved(item_keys(items), "benchmark-keys")
     # Starts within one reach of each other are looked at together.
     reach = F.floor(F.lit(EDITS) * F.col("n_words")) + 1
-    regions = (window_hits(docs, keys).join(keys.filter("kind = 'key'"), "key")
-               .select("doc_id", "item_id", reach.alias("reach"), F.floor((F.col("place") - F.col("first")) / reach).alias("slot")).distinct()
-               .join(items, "item_id")
+    slots = saved(window_hits(docs, keys).join(keys.filter("kind = 'key'"), "key")
+                  .select("doc_id", "item_id", reach.alias("reach"), F.floor((F.col("place") - F.col("first")) / reach).alias("slot")).distinct(),
+                  "benchmark-slots")
+    regions = (slots.join(items, "item_id")
                .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "reach", "slot")).alias("regions")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +229,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in out], t) for i, (c, t) in enumerate(
                 (("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_words", pa.int32()), ("edits", pa.int32())))})
 
-    return (docs.join(regions, "doc_id").select("doc_id", "text", "regions")
+    # Few documents have a region, so the texts of the others are left out before the join moves them.
+    return (likely(docs, slots).join(regions, "doc_id").select("doc_id", "text", "regions")
             .mapInArrow(verify, "doc_id long, item_id long, n_words int, edits int")
             .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min("edits").alias("edits")))

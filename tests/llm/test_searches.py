@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from earshot.llm.decontaminate import find_leaks
+from earshot.llm.decontaminate import find_leaks, likely
 from earshot.llm.licence_texts import NOTICES
 from earshot.llm.licences import find_notices, stretches
 
@@ -62,6 +62,19 @@ def test_inserted_words_count_as_edits(spark):
     assert [(r.doc_id, r.item_id, r.n_words, r.edits) for r in found] == [(1, 2, 50, 7)]
 
 
+def test_only_documents_that_may_leak_are_joined_with_their_texts(spark, capsys):
+    docs, ids = spark.range(-50_000, 50_000).withColumnRenamed("id", "doc_id"), spark.range(-3, 400, 4).withColumnRenamed("id", "doc_id")
+    kept = [r.doc_id for r in likely(docs.union(docs.filter("doc_id = 5")), ids.union(ids)).collect()]
+    assert set(range(-3, 400, 4)) <= set(kept) and kept.count(5) == 2 and len(kept) < 110
+    # Rows that share an id are one document, also if only one of them has the passage.
+    item = prose(random.Random(3), 30)
+    rows = [(1, f"so {item} no"), (1, "so it goes"), (1, None), (None, item), (2, item[:60]), (3, "")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 9, 30, 0)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def edits_to_part(item, text):
     """Fewest edits from ``item`` to any part of ``text``, by the plain table."""
     row = [0] * (len(text) + 1)
