Secret scan: search closely only texts that have a clue to a secret

Symptom: op12_secret_scan spent nearly all its time in Python's regular expressions, also on prose without any secret.
Evidence: Python took 189 of 200 CPU seconds a GB. Of 10,000 documents at sf0.1, 143 have a secret, but four patterns were run over each of them.
Fix: Arrow first searches each batch once for what every secret needs: a sensitive name before a colon or an equals sign, an access key id or a long hexadecimal number. Only texts with such a clue go through the patterns, which are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 369 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2284 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 191 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from earshot.llm.common import slices
@@ -42,6 +43,9 @@ SENSITIVE = {
     "token": 0.9, "bearer": 0.9, "auth": 0.7, "pass": 0.7, "signature": 0.6, "salt": 0.6, "pin": 0.6, "key": 0.5,
 }
 TOGETHER = {("api", "key"), ("private", "key"), ("access", "key"), ("signing", "key"), ("encryption", "key"), ("client", "key")}
+# What every text with a secret has: a name with such a word before a colon or an equals sign, an access key id or a
+# long number.  Arrow searches whole batches for it in one pass, so its syntax is RE2's.
+CLUE = rf"""(?i:{"|".join(SENSITIVE)})[^\s"'`:=]*["'`]?[ \t]*[:=]|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"""
 # Words that turn such a name into one about secrets, such as password_file or token_count.
 ABOUT = {"count", "length", "len", "size", "file", "path", "dir", "url", "uri", "name", "field", "label", "type", "policy", "hint", "id",
          "expiry", "expires", "ttl", "timeout", "min", "max", "enabled", "required", "public", "prompt", "placeholder"}
@@ -124,7 +128,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [secret_spans(text.as_py() or "") for text in batch.column(1)]
+            texts = batch.column(1)
+            clues = pc.match_substring_regex(texts, CLUE).to_pylist()
+            found = [secret_spans(texts[i].as_py()) if clue else [] for i, clue in enumerate(clues)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(row))], names=["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from earshot.llm.credentials import find_secrets, secret_spans
+from earshot.llm.credentials import CLUE, SENSITIVE, TOGETHER, find_secrets, secret_spans
 
 KEY = "AKIA" + "Q7" * 8
 HEX = "0123456789abcdef" * 2
@@ -55,3 +58,25 @@ def test_known_shapes_equal_plain_patterns(spark):
 def test_long_texts_take_linear_time():
     for text in ("g" * 10**6, '="' * 10**5, "a = a+a\n" * 10**4, "a:" * 10**5, '"\\' * 10**5):
         assert secret_spans(text) == []
+
+
+def has_clue(texts):
+    return pc.match_substring_regex(pa.array(texts, pa.string()), CLUE).to_pylist()
+
+
+def test_only_texts_with_a_clue_are_searched():
+    assert has_clue(["", None, "The author said: keep the keys, pass the salt; x = no.", "a = b: c", f"{KEY[:19]} {HEX[:23]}"]) == [False, None, False, False, False]
+    assert has_clue(["x\nclient.Password : y", '"api\u212aEY" = 3', "pwd_été`\t=> 1", f"a{KEY}b", f"g{HEX[:24]}g"]) == [True] * 5
+
+
+def test_every_text_with_a_secret_has_a_clue(spark):
+    rng = random.Random(5)
+    names = [*SENSITIVE, *("_".join(pair) for pair in TOGETHER), "x", "é", "api\u212aey", "Auth.Token", "my-PIN", "$salt"]
+    parts = [" ", "\t", "\n", '"', "'", "`", "=", ":", ":=", "=>", ": &str =", " + ", ";", KEY, KEY[:19], HEX, HEX[:23], "vT9plk2Qz", '"k3yM4terial!"']
+    texts = ["".join(rng.choice(names if rng.random() < 0.3 else parts) for _ in range(rng.randint(1, 9))) for _ in range(20_000)]
+    want = [[(s["kind"], s["start"], s["end"], s["name"]) for s in secret_spans(text)] for text in texts]
+    assert 2000 < sum(map(bool, want)) < 18_000
+    assert all(clue or not spans for spans, clue in zip(want, has_clue(texts)))
+    rows = [(i, text) for i, text in enumerate(texts[:2000])]
+    got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end, s.name) for s in r.spans] for r in got} == dict(enumerate(want[:2000]))
